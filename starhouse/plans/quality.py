@@ -276,6 +276,22 @@ def _min_max_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per column: ``(_i, distinct_count)`` by column position.
+
+    Every row is unpivoted into (column position, value as text) pairs, which
+    are deduplicated map-side and then counted per position. The text form is
+    one-to-one for each column type, so equal texts mean equal values. This is
+    one shuffle of distinct pairs; asking Spark for several ``count_distinct``
+    next to other aggregates instead copies every row once per column.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(df.columns)])
+    )
+    unpivoted = df.select(pairs.alias("_p")).select("_p._i", "_p._v").filter(F.col("_v").isNotNull())
+    return unpivoted.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, NULLs, blank strings, exact distinct values, min and max as text."""
     fields = df.schema.fields
@@ -287,23 +303,26 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
             aggs.append(F.count(F.when(F.trim(c) == "", 1)).alias(f"_blank{i}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"_blank{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_dist{i}"))
         aggs.append(F.min(c).alias(f"_min{i}"))
         aggs.append(F.max(c).alias(f"_max{i}"))
     one = df.agg(*aggs)
-    names = ["table_name", "column_name", "row_count", "null_count", "blank_count", "distinct_count", "min_value", "max_value"]
+    names = ["_i", "table_name", "column_name", "row_count", "null_count", "blank_count", "min_value", "max_value"]
     entries = [
         (
             [
-                F.lit(table), F.lit(f.name), F.col("_rows"), F.col(f"_null{i}"), F.col(f"_blank{i}"),
-                F.col(f"_dist{i}"),
+                F.lit(i), F.lit(table), F.lit(f.name), F.col("_rows"), F.col(f"_null{i}"), F.col(f"_blank{i}"),
                 _min_max_text(F.col(f"_min{i}"), f.dataType), _min_max_text(F.col(f"_max{i}"), f.dataType),
             ],
             names,
         )
         for i, f in enumerate(fields)
     ]
-    return _rows_to_report(one, entries)
+    stats = _rows_to_report(one, entries)
+    return stats.join(distinct_counts(df), "_i", "left").select(
+        "table_name", "column_name", "row_count", "null_count", "blank_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+        "min_value", "max_value",
+    )
 
 
 # --------------------------------------------------------------------------
