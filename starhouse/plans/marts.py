@@ -21,7 +21,7 @@ from starhouse.operators.ranking import band_score
 from starhouse.operators.windows import top_n_per_group
 from starhouse.plans import gold as G
 from starhouse.plans import silver as S
-from starhouse.session import DEFAULT_AS_OF
+from starhouse.session import DEFAULT_AS_OF, ensure_checkpoint_dir
 from starhouse.sources.tables import read_raw
 
 
@@ -168,6 +168,10 @@ def build_rfm_segments(fact: DataFrame, dim_customers: DataFrame, as_of: datetim
         F.count_distinct("order_number").alias("frequency"),
         _sum0("sales").alias("monetary"),
     )
+    # The three scores and the count read the same per-customer table: compute it once and
+    # pin it in reliable storage instead of re-running the star for each of them.
+    ensure_checkpoint_dir(per_customer.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     total = per_customer.count()
     if total == 0:
         empty = per_customer.select(
