@@ -39,16 +39,18 @@ def lookup_key(
     dim_key: str,
     surrogate: str,
     normalized: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add ``surrogate`` from ``dimension`` to each left row (left outer join).
+    """Add ``surrogate`` (and the ``carry`` attributes) from ``dimension`` to each left row.
 
-    Only the two needed dimension columns take part, so the shuffled or
-    broadcast side stays narrow.
+    A left outer join; only the needed dimension columns take part, so the
+    shuffled or broadcast side stays narrow.
     """
+    extra = [F.col(c) for c in carry]
     if normalized:
-        d = dimension.select(norm(dim_key).alias("_lk_dim"), F.col(surrogate))
+        d = dimension.select(norm(dim_key).alias("_lk_dim"), F.col(surrogate), *extra)
         a = left.withColumn("_lk_left", norm(left_key))
     else:
-        d = dimension.select(F.col(dim_key).alias("_lk_dim"), F.col(surrogate))
+        d = dimension.select(F.col(dim_key).alias("_lk_dim"), F.col(surrogate), *extra)
         a = left.withColumn("_lk_left", F.col(left_key))
     return a.join(d, F.col("_lk_left") == F.col("_lk_dim"), "left").drop("_lk_left", "_lk_dim")

@@ -109,6 +109,41 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
     )
 
 
+FLAT_CUSTOMER_COLUMNS = ("customer_id", "customer_number", "country", "gender", "marital_status", "birthdate")
+FLAT_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line")
+
+
+def build_sales_flat_from_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The flat table straight from cleaned sales: two lookups that bring key and attributes together.
+
+    A surrogate key determines its dimension row, so taking the attributes in
+    the same join that finds the key gives the rows of ``fact JOIN dims`` with
+    two shuffles of the sales instead of four.
+    """
+    dc = dim_customers.select("customer_key", *[F.col(c).alias(f"_c_{c}") for c in FLAT_CUSTOMER_COLUMNS])
+    dp = dim_products.select(
+        "product_key", F.col("product_number").alias("_match"),
+        *[F.col(c).alias(f"_p_{c}") for c in FLAT_PRODUCT_COLUMNS],
+    )
+    f = lookup_key(sales, dc.withColumn("_match", F.col("_c_customer_id")), "sls_cust_id", "_match", "customer_key",
+                   carry=tuple(f"_c_{c}" for c in FLAT_CUSTOMER_COLUMNS))
+    f = lookup_key(f, dp, "sls_prd_key", "_match", "product_key", normalized=True,
+                   carry=tuple(f"_p_{c}" for c in FLAT_PRODUCT_COLUMNS))
+    return f.select(
+        F.col("sls_ord_num").alias("order_number"),
+        "product_key",
+        "customer_key",
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+        *[F.col(f"_c_{c}").alias(c) for c in FLAT_CUSTOMER_COLUMNS],
+        *[F.col(f"_p_{c}").alias(c) for c in FLAT_PRODUCT_COLUMNS],
+    )
+
+
 def build_sales_flat(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows with customer and product attributes; keys are unique, so counts match."""
     dc = dim_customers.select(
@@ -211,7 +246,7 @@ class Star:
     fact_sales: DataFrame
 
     def flat(self) -> DataFrame:
-        return build_sales_flat(self.fact_sales, self.dim_customers, self.dim_products)
+        return build_sales_flat_from_sales(self.sales, self.dim_customers, self.dim_products)
 
 
 def build_star_from_silver(silver: dict[str, DataFrame]) -> Star:
