@@ -98,11 +98,20 @@ def timestamp_to_date(c: Column | str) -> Column:
 
 
 def parse_int_date(c: Column | str) -> Column:
-    """A ``yyyyMMdd`` number as a date; 0, wrong length or impossible dates give NULL."""
-    text = _col(c).cast("string")
-    return F.when(
-        (_col(c) != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
-    )
+    """A ``yyyyMMdd`` number as a date; 0, wrong length or impossible dates give NULL.
+
+    Eight characters and a valid date means a positive eight-digit number, so
+    the date is taken apart with integer arithmetic rather than by formatting
+    and parsing text. The nested conditions build a date only from a real
+    month, and a day within that month.
+    """
+    v = _col(c)
+    year = (v / 10000).cast("int")
+    month = ((v / 100).cast("int") % 100).cast("int")
+    day = (v % 100).cast("int")
+    in_range = (v >= 10000000) & (v <= 99999999) & (month >= 1) & (month <= 12)
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(in_range, F.when((day >= 1) & (day <= last_day), F.make_date(year, month, day)))
 
 
 def expected_sales(quantity: Column | str, price: Column | str) -> Column:
