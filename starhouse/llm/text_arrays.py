@@ -105,6 +105,13 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return hashes
 
 
+def sequence_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run ``hashes[start:end]``; equal runs hash alike. Runs may overlap."""
+    running = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers_of("up", _BASE, len(hashes)), out=running[1:])
+    return mix((running[end] - running[start]) * _powers_of("down", _BASE_INVERSE, len(hashes) + 1)[start])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
     """All words of a block of documents."""
     start, end = spans_between(separators[data], offsets)
