@@ -148,29 +148,43 @@ def base_failed(n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
     return (n_words < FEWEST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words)
 
 
+def judge_block(model: NgramClassifier, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """Measures and verdict of each document of a block."""
+    words = find_words(data, offsets, WHITESPACE)
+    found = measure(data, offsets, words)
+    failed = base_failed(found["n_words"], found["n_repeat_words"])
+    score = model.probability(feature_kinds(data, offsets, words))
+    return found | {"base_failed": failed, "kept": ~failed & (score >= KEEP_FROM), "quality_score": score}
+
+
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Measures and verdict of every document of ``documents`` (doc_id, text), learned from ``labels.quality``.
 
     Null and empty texts have no words and fail the base rules. Repeated rows are judged one by
     one, and other columns are ignored. An empty table gives an empty result.
     """
-    model = fit_classifier(*labelled_sample(documents, labels, "quality"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(fit_classifier(*labelled_sample(documents, labels, "quality")))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch["text"]):
-                words = find_words(data, offsets, WHITESPACE)
-                found = measure(data, offsets, words)
-                failed = base_failed(found["n_words"], found["n_repeat_words"])
-                score = model.probability(feature_kinds(data, offsets, words))
-                columns = {"doc_id": batch["doc_id"].slice(low, high - low)} | {k: pa.array(v.astype(np.int64)) for k, v in found.items()}
-                yield pa.RecordBatch.from_pydict(columns | {"base_failed": pa.array(failed), "kept": pa.array(~failed & (score >= KEEP_FROM)), "quality_score": pa.array(score)})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(low, high - low)} | judge_block(shared.value, data, offsets))
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, SCORE_SCHEMA)
 
 
+def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge_documents`` keeps, unchanged and with all columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(fit_classifier(*labelled_sample(documents, labels, "quality")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_blocks(batch["text"]):
+                yield batch.slice(low, high - low).filter(pa.array(judge_block(shared.value, data, offsets)["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every row of the ``documents`` table."""
     return judge_documents(spark.read.parquet(table_path(tables_dir, "documents")), spark.read.parquet(table_path(tables_dir, "labels")))

@@ -168,6 +168,16 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     return found.join(groups, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each group: the one with the smallest doc_id, unchanged and with all columns.
+
+    Rows that share a doc_id are one document, and one of them stays. Rows without a doc_id all stay.
+    """
+    first = group_near_duplicates(documents, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
+    kept = documents.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all rows of the ``documents`` table."""
     return group_near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))
