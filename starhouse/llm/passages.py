@@ -76,7 +76,10 @@ def runs_of(documents: DataFrame) -> DataFrame:
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """doc_id and ``runs``: where each document repeats what stands earlier, in it or in another one."""
     runs = runs_of(documents)
-    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "run")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "run")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A computed key makes Spark shuffle these few rows anew, and only a join of two shuffles is
+    # split where one passage is shared by very many documents.
+    first = first.select(F.col("hash").bitwiseXOR(F.lit(0)).alias("hash"), "first")
     return runs.join(first, "hash").where(F.struct("doc_id", "run") > F.col("first")).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
@@ -108,13 +111,15 @@ def remove_repeated_passages(documents: DataFrame, removed: str = "removed_sente
     own = repeated_runs(kept).select(F.col("doc_id").alias("_id"), F.col("runs").alias("_runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = batch["text"].to_pylist(), np.zeros(len(batch), dtype=np.int32)
-            for i in np.flatnonzero(batch["_runs"].is_valid().to_numpy(zero_copy_only=False)):
-                if texts[i] is not None:
-                    texts[i], counts[i] = cut_runs(texts[i], batch["_runs"][int(i)].as_py())
-            columns = [pa.array(texts, batch["text"].type) if name == "text" else batch[name] for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=[*names, removed])
+        for whole in batches:
+            for low in range(0, len(whole), 500):
+                batch = whole.slice(low, 500)
+                texts, counts = batch["text"].to_pylist(), np.zeros(len(batch), dtype=np.int32)
+                for i in np.flatnonzero(batch["_runs"].is_valid().to_numpy(zero_copy_only=False)):
+                    if texts[i] is not None:
+                        texts[i], counts[i] = cut_runs(texts[i], batch["_runs"][int(i)].as_py())
+                columns = [pa.array(texts, batch["text"].type) if name == "text" else batch[name] for name in names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=[*names, removed])
 
     return kept.join(own, F.col("doc_id") == F.col("_id"), "left").drop("_id").mapInArrow(cut, StructType([*kept.schema, StructField(removed, IntegerType())]))
 
