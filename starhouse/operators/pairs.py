@@ -1,14 +1,7 @@
-"""Exact top-k co-occurring item pairs with support pruning.
+"""Items found together in baskets, counted by one self-join.
 
-Counting every pair in every basket costs the sum of squared basket sizes. A
-pair can occur in no more baskets than its rarer item, so once some threshold
-``T`` is known to be reached by at least ``k`` pairs, only items in ``T`` or
-more baskets can form a top-k pair. The threshold starts at the support of
-the ``candidate_items``-th most frequent item and halves until ``k`` pairs
-reach it (at ``T = 1`` nothing is pruned), so the result is always exact.
-Pairs are formed by a self-join on the basket key among surviving items only;
-a basket is the join key, so adaptive execution splits a hot basket's
-partition across tasks.
+A basket of n distinct items gives n * (n - 1) / 2 pairs, so this suits baskets of bounded size,
+such as orders. Only the k best pairs of each task reach the final sort.
 """
 
 from __future__ import annotations
@@ -16,16 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import ensure_checkpoint_dir
 
-
-def top_item_pairs(
-    memberships: DataFrame,
-    basket_col: str,
-    item_col: str,
-    k: int = 100,
-    candidate_items: int = 2000,
-) -> DataFrame:
+def top_item_pairs(memberships: DataFrame, basket_col: str, item_col: str, k: int = 100) -> DataFrame:
     """The ``k`` item pairs found together in the most baskets.
 
     ``memberships`` has one row per (basket, item) occurrence; repeats count
@@ -33,36 +18,15 @@ def top_item_pairs(
     (basket_count over all distinct baskets), ranked by count descending,
     then ``item_a``, then ``item_b``; fewer rows if fewer pairs exist.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
-    pairs_in = (
-        memberships.select(F.col(basket_col).alias("_b"), F.col(item_col).alias("_i"))
-        .filter(F.col("_b").isNotNull() & F.col("_i").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    baskets = memberships.select(basket_col).filter(F.col(basket_col).isNotNull()).distinct().count()
-    support = pairs_in.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
-    edge = support.orderBy(F.col("_n").desc()).limit(candidate_items).agg(F.min("_n")).first()[0]
-    threshold = int(edge or 1)
-    while True:
-        frequent = support.filter(F.col("_n") >= threshold).select("_i")
-        kept = pairs_in.join(frequent, "_i", "left_semi")
-        a = kept.select("_b", F.col("_i").alias("item_a"))
-        b = kept.select("_b", F.col("_i").alias("item_b"))
-        counts = (
-            a.join(b, "_b")
-            .filter(F.col("item_a") < F.col("item_b"))
-            .groupBy("item_a", "item_b")
-            .agg(F.count(F.lit(1)).alias("basket_count"))
-        )
-        reached = counts.filter(F.col("basket_count") >= threshold)
-        if threshold <= 1 or reached.limit(k).count() >= k:
-            break
-        threshold = max(1, threshold // 2)
-    top = reached.orderBy(F.col("basket_count").desc(), "item_a", "item_b").limit(k)
-    return top.select(
-        "item_a",
-        "item_b",
-        "basket_count",
-        (F.col("basket_count") / F.lit(baskets)).cast("double").alias("support"),
+    baskets = memberships.select(F.col(basket_col).alias("_b"), F.col(item_col).alias("_i")).filter(F.col("_b").isNotNull())
+    total = baskets.select("_b").distinct().count()
+    held = baskets.filter(F.col("_i").isNotNull()).distinct()
+    counts = (
+        held.withColumnRenamed("_i", "item_a")
+        .join(held.withColumnRenamed("_i", "item_b"), "_b")
+        .filter(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("basket_count"))
     )
+    top = counts.orderBy(F.col("basket_count").desc(), "item_a", "item_b").limit(k)
+    return top.withColumn("support", (F.col("basket_count") / F.lit(total)).cast("double"))

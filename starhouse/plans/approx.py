@@ -1,8 +1,7 @@
 """Approximate and sampled reports that stay cheap over the full fact.
 
-- Distinct buyers use Spark's HyperLogLog++ aggregate, which merges
-  fixed-size register sets map-side; groups whose estimate is small get an
-  exact count instead, computed only over those groups' rows.
+- Distinct buyers use one HyperLogLog sketch per group, merged map-side. It
+  starts as a list of hashes, so small groups are counted exactly.
 - Revenue quantiles use ``percentile_approx`` (a mergeable quantile summary
   per group), so no group is ever sorted in one task.
 - Heavy products are counted exactly with a map-side combined aggregation;
@@ -21,10 +20,8 @@ from starhouse.functions.text import norm
 from starhouse.plans import gold as G
 from starhouse.plans import silver as S
 
-# Estimates at or under this many distinct values are replaced by exact counts.
-EXACT_BELOW = 200
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Two to this power registers: a relative error under 1 %.
+SKETCH_BITS = 14
 # Hash buckets of the sampler; the rate is kept / buckets.
 SAMPLE_BUCKETS = 1_000_000
 
@@ -33,25 +30,9 @@ def build_approx_distinct_customers(flat: DataFrame) -> DataFrame:
     rows = flat.filter(F.col("customer_id").isNotNull()).select(
         F.year("order_date").alias("order_year"), norm("country").alias("country"), "customer_id"
     )
-    keys = ["order_year", "country"]
-    est = rows.groupBy(*keys).agg(
+    return rows.groupBy("order_year", "country").agg(
         F.count(F.lit(1)).alias("exact_lines"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_est"),
-    )
-    small = est.filter(F.col("_est") <= EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        est["order_year"], est["country"], "exact_lines", "_est", "_exact"
-    )
-    return joined.select(
-        F.col("order_year").cast("int"),
-        "country",
-        "exact_lines",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("customers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).cast("double").alias("customers_est"),
     )
 
 
@@ -96,11 +77,11 @@ def build_sample_sales_audit(fact: DataFrame, seed: int = 42, rate: float = 0.01
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_approx_distinct_customers(G.build_star(spark, tables_dir).flat())
+    return build_approx_distinct_customers(G.report_sales(spark, tables_dir))
 
 
 def approx_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_approx_sales_quantiles(G.build_star(spark, tables_dir).flat())
+    return build_approx_sales_quantiles(G.report_sales(spark, tables_dir))
 
 
 def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
