@@ -168,7 +168,8 @@ def resolve_gender(primary: Column | str, fallback: Column | str) -> Column:
 
 
 def load_stamp(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """``as_of`` as written; a datetime literal would pass through the machine's time zone."""
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 __all__ = [

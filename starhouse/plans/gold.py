@@ -37,8 +37,8 @@ FACT_COLUMNS = [
 ]
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with ERP birth date, gender fallback and country, keyed 1..N.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with ERP birth date, gender fallback and country, not yet numbered.
 
     Both ERP lookups are left joins on the customer number compared through
     ``norm``; duplicate ERP rows multiply customers, missing ones give NULLs.
@@ -47,7 +47,7 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     joined = left_join_normalized(customers, d, "cst_key", "_d_cid")
     joined = left_join_normalized(joined, loc, "cst_key", "_l_cid")
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -58,13 +58,18 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension: ``customer_rows`` keyed 1..N."""
+    rows = customer_rows(customers, demographics, locations)
     order = ["customer_id", "country", "gender", "birthdate",
              "customer_number", "first_name", "last_name", "marital_status", "create_date"]
     return assign_gap_free_key(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with ERP category attributes, keyed 1..N.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with ERP category attributes, not yet numbered.
 
     The category list is a fixed master list; the planner broadcasts it from
     its measured size.
@@ -72,7 +77,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     current = products.filter(F.col("prd_end_dt").isNull())
     k = categories.select(F.col("id").alias("_k_id"), "cat", "subcat", "maintenance")
     joined = left_join_normalized(current, k, "cat_id", "_k_id")
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -84,6 +89,11 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_cost").alias("product_cost"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension: ``product_rows`` keyed 1..N."""
+    rows = product_rows(products, categories)
     order = ["start_date", "product_number", "product_id", "category", "subcategory", "maintenance"]
     return assign_gap_free_key(rows, order, "product_key").select(*DIM_PRODUCT_COLUMNS)
 
@@ -113,7 +123,7 @@ FLAT_CUSTOMER_COLUMNS = ("customer_id", "customer_number", "country", "gender",
 FLAT_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line")
 
 
-def build_sales_flat_from_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+def build_sales_flat(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """The flat table straight from cleaned sales: two lookups that bring key and attributes together.
 
     A surrogate key determines its dimension row, so taking the attributes in
@@ -144,22 +154,6 @@ def build_sales_flat_from_sales(sales: DataFrame, dim_customers: DataFrame, dim_
     )
 
 
-def build_sales_flat(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Fact rows with customer and product attributes; keys are unique, so counts match."""
-    dc = dim_customers.select(
-        F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "country",
-        "gender", "marital_status", "birthdate",
-    )
-    dp = dim_products.select(
-        F.col("product_key").alias("_pk"), "product_number", "product_name", "category",
-        "subcategory", "product_line",
-    )
-    flat = fact.join(dc, fact["customer_key"] == dc["_ck"], "left").join(
-        dp, F.col("product_key") == dp["_pk"], "left"
-    )
-    return flat.drop("_ck", "_pk")
-
-
 def build_dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product version with its validity range and category."""
     k = categories.select(F.col("id").alias("_k_id"), "cat", "subcat")
@@ -246,7 +240,7 @@ class Star:
     fact_sales: DataFrame
 
     def flat(self) -> DataFrame:
-        return build_sales_flat_from_sales(self.sales, self.dim_customers, self.dim_products)
+        return build_sales_flat(self.sales, self.dim_customers, self.dim_products)
 
 
 def build_star_from_silver(silver: dict[str, DataFrame]) -> Star:
@@ -271,6 +265,18 @@ def silver_frames(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAUL
     return {name: clean(read_raw(spark, tables_dir, name), as_of) for name, clean in S.CLEANERS.items()}
 
 
+def report_sales(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The flat sales table for reports that show no surrogate key.
+
+    Numbering a dimension takes a global sort and a checkpoint. Here the keys only say whether a
+    sale has a customer or product (0) or not (NULL), so neither is needed.
+    """
+    s = silver_frames(spark, tables_dir, as_of)
+    customers = customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]).withColumn("customer_key", F.lit(0))
+    products = product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]).withColumn("product_key", F.lit(0))
+    return build_sales_flat(s["crm_sales_details"], customers, products)
+
+
 def build_star(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> Star:
     return build_star_from_silver(silver_frames(spark, tables_dir, as_of))
 
@@ -297,7 +303,7 @@ def sales_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summarize_sales(build_star(spark, tables_dir).flat())
+    return summarize_sales(report_sales(spark, tables_dir))
 
 
 def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +312,8 @@ def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summarize_current_products(dim_products(spark, tables_dir))
+    s = silver_frames(spark, tables_dir)
+    return summarize_current_products(product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
 
 
 def dim_products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,81 +322,23 @@ def dim_products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# The same results in DuckDB SQL over the raw tables.
-
-def _with_silver(body: str) -> str:
-    return (
-        f"WITH sc AS ({S.SILVER_CUSTOMERS_SQL}), sp AS ({S.SILVER_PRODUCTS_SQL}), "
-        f"ss AS ({S.SILVER_SALES_SQL}), sd AS ({S.SILVER_DEMOGRAPHICS_SQL}), "
-        f"sl AS ({S.SILVER_LOCATIONS_SQL}), sk AS ({S.SILVER_CATEGORIES_SQL}), "
-        f"dc AS ({_DIM_CUSTOMERS_BODY}), dp AS ({_DIM_PRODUCTS_BODY}), "
-        f"fs AS ({_FACT_BODY}), flat AS ({_FLAT_BODY}) {body}"
-    )
-
-
-_DIM_CUSTOMERS_BODY = """
-SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, country NULLS FIRST, gender NULLS FIRST,
-         birthdate NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
-         last_name NULLS FIRST, marital_status NULLS FIRST, create_date NULLS FIRST) AS customer_key, *
-FROM (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-         c.cst_lastname AS last_name, l.cntry AS country,
-         CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
-         c.cst_marital_status AS marital_status, d.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM sc c
-  LEFT JOIN sd d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
-  LEFT JOIN sl l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))) x
-"""
-
-_DIM_PRODUCTS_BODY = """
-SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-         product_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST,
-         maintenance NULLS FIRST) AS product_key, *
-FROM (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance,
-         p.prd_line AS product_line, p.prd_cost AS product_cost, p.prd_start_dt AS start_date
-  FROM sp p LEFT JOIN sk k ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(k.id, ' '))
-  WHERE p.prd_end_dt IS NULL) x
-"""
+# The same results in DuckDB SQL over the star: customers dc, products dp, sales fs, flat sales flat.
 
-_FACT_BODY = """
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales, s.sls_quantity AS quantity, s.sls_price AS price
-FROM ss s
-LEFT JOIN dc c ON c.customer_id = s.sls_cust_id
-LEFT JOIN dp p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-"""
-
-_FLAT_BODY = """
-SELECT f.*, c.customer_id, c.customer_number, c.country, c.gender, c.marital_status, c.birthdate,
-       p.product_number, p.product_name, p.category, p.subcategory, p.product_line
-FROM fs f
-LEFT JOIN dc c ON c.customer_key = f.customer_key
-LEFT JOIN dp p ON p.product_key = f.product_key
-"""
-
-DIM_CUSTOMERS_SQL = _with_silver("SELECT * FROM dc")
-DIM_PRODUCTS_SQL = _with_silver("SELECT * FROM dp")
-FACT_SALES_SQL = _with_silver("SELECT * FROM fs")
-SALES_FLAT_SQL = _with_silver("SELECT * FROM flat")
-
-SALES_SUMMARY_SQL = _with_silver("""
+SALES_SUMMARY_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, upper(rtrim(country, ' ')) AS country, category,
        CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        count(*) AS line_count, count(DISTINCT order_number) AS order_count
 FROM flat GROUP BY 1, 2, 3
-""")
+"""
 
-CURRENT_PRODUCTS_BY_CATEGORY_SQL = _with_silver("""
+CURRENT_PRODUCTS_BY_CATEGORY_SQL = """
 SELECT category, subcategory, count(*) AS product_count, min(product_cost) AS min_cost,
        max(product_cost) AS max_cost, CAST(sum(product_cost) AS BIGINT) AS total_cost,
        CAST(sum(product_cost) AS DOUBLE) / count(*) AS avg_cost
 FROM dp GROUP BY 1, 2
-""")
+"""
 
-STAR_INTEGRITY_SQL = _with_silver("""
+STAR_INTEGRITY_SQL = """
 SELECT 'customer_key_duplicates' AS check_name,
        (SELECT count(*) FROM (SELECT customer_key FROM dc GROUP BY 1 HAVING count(*) > 1)) AS violations
 UNION ALL SELECT 'customer_id_duplicates',
@@ -403,12 +352,4 @@ UNION ALL SELECT 'sales_without_customer',
        (SELECT count(*) FROM fs WHERE customer_key IS NULL OR customer_key NOT IN (SELECT customer_key FROM dc))
 UNION ALL SELECT 'sales_without_product',
        (SELECT count(*) FROM fs WHERE product_key IS NULL OR product_key NOT IN (SELECT product_key FROM dp))
-""")
-
-DIM_PRODUCTS_HISTORY_SQL = _with_silver("""
-SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-       p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory,
-       p.prd_line AS product_line, p.prd_cost AS product_cost, p.prd_start_dt AS valid_from,
-       p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
-FROM sp p LEFT JOIN sk k ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(k.id, ' '))
-""")
+"""

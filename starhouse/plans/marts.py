@@ -84,17 +84,13 @@ def build_sales_by_age_band(flat: DataFrame) -> DataFrame:
     )
 
 
-def build_inactive_customers(dim_customers: DataFrame, fact: DataFrame, as_of: datetime | date) -> DataFrame:
-    """Customers who never ordered or whose last order is over 365 days before ``as_of``."""
-    last_by_key = fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.max("order_date").alias("_last")
-    )
-    per_id = (
-        dim_customers.select("customer_key", "customer_id")
-        .join(last_by_key, "customer_key", "left")
-        .groupBy("customer_id")
-        .agg(F.max("_last").alias("last_order_date"))
-    )
+def build_inactive_customers(customers: DataFrame, sales: DataFrame, as_of: datetime | date) -> DataFrame:
+    """Customers who never ordered or whose last order is over 365 days before ``as_of``.
+
+    Silver customers and sales are enough: a last order date needs neither keys nor products.
+    """
+    last = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(F.max("sls_order_dt").alias("last_order_date"))
+    per_id = customers.select(F.col("cst_id").alias("customer_id")).distinct().join(last, "customer_id", "left")
     day = F.lit(_day(as_of))
     days = F.datediff(day, F.col("last_order_date"))
     return per_id.filter(F.col("last_order_date").isNull() | (days > 365)).select(
@@ -130,20 +126,15 @@ def build_customer_lifetime_value(fact: DataFrame, dim_customers: DataFrame) ->
     )
 
 
-def _customer_orders(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Fact rows with a known order date, tagged with their customer id."""
-    dims = dim_customers.select("customer_key", "customer_id")
-    return (
-        fact.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-        .join(dims, "customer_key")
-        .filter(F.col("customer_id").isNotNull())
-    )
+def _customer_orders(flat: DataFrame) -> DataFrame:
+    """Flat sales with a known order date and customer."""
+    return flat.filter(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
 
 
-def build_customer_cohort_retention(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def build_customer_cohort_retention(flat: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders again n months later."""
     months = (
-        _customer_orders(fact, dim_customers)
+        _customer_orders(flat)
         .select("customer_id", F.trunc("order_date", "month").alias("order_month"))
         .distinct()
     )
@@ -161,9 +152,9 @@ def build_customer_cohort_retention(fact: DataFrame, dim_customers: DataFrame) -
     )
 
 
-def build_rfm_segments(fact: DataFrame, dim_customers: DataFrame, as_of: datetime | date) -> DataFrame:
+def build_rfm_segments(flat: DataFrame, as_of: datetime | date) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 from counts of strictly worse customers."""
-    per_customer = _customer_orders(fact, dim_customers).groupBy("customer_id").agg(
+    per_customer = _customer_orders(flat).groupBy("customer_id").agg(
         F.datediff(F.lit(_day(as_of)), F.max("order_date")).cast("int").alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),
         _sum0("sales").alias("monetary"),
@@ -390,16 +381,15 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_sales_by_age_band(G.build_star(spark, tables_dir).flat())
+    return build_sales_by_age_band(G.report_sales(spark, tables_dir))
 
 
 def inactive_customers(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    star = G.build_star(spark, tables_dir, as_of)
-    return build_inactive_customers(star.dim_customers, star.fact_sales, as_of)
+    return build_inactive_customers(S.silver_customers(spark, tables_dir, as_of), S.silver_sales(spark, tables_dir, as_of), as_of)
 
 
 def top_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_top_customers_by_country(G.build_star(spark, tables_dir).flat())
+    return build_top_customers_by_country(G.report_sales(spark, tables_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,29 +398,27 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = G.build_star(spark, tables_dir)
-    return build_customer_cohort_retention(star.fact_sales, star.dim_customers)
+    return build_customer_cohort_retention(G.report_sales(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    star = G.build_star(spark, tables_dir, as_of)
-    return build_rfm_segments(star.fact_sales, star.dim_customers, as_of)
+    return build_rfm_segments(G.report_sales(spark, tables_dir, as_of), as_of)
 
 
 def running_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_running_sales_by_country(G.build_star(spark, tables_dir).flat())
+    return build_running_sales_by_country(G.report_sales(spark, tables_dir))
 
 
 def product_line_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_product_line_mix(G.build_star(spark, tables_dir).flat())
+    return build_product_line_mix(G.report_sales(spark, tables_dir))
 
 
 def category_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_category_yoy_growth(G.build_star(spark, tables_dir).flat())
+    return build_category_yoy_growth(G.report_sales(spark, tables_dir))
 
 
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_monthly_sales_by_category(G.build_star(spark, tables_dir).flat())
+    return build_monthly_sales_by_category(G.report_sales(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +426,7 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shipping_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_shipping_lead_times(G.build_star(spark, tables_dir).flat())
+    return build_shipping_lead_times(G.report_sales(spark, tables_dir))
 
 
 def sales_product_version_asof(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -469,12 +457,12 @@ def sales_date_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# The same results in DuckDB SQL over the raw tables.
+# The same results in DuckDB SQL over the raw tables, the silver tables of customers (sc), products (sp),
+# sales (ss), demographics (sd) and locations (sl), and the star: customers dc, products dp, sales fs, flat sales flat.
 
-W = G._with_silver
 NORM_COUNTRY = "upper(rtrim(country, ' '))"
 
-CUSTOMER_360_SQL = W("""
+CUSTOMER_360_SQL = """
 SELECT c.customer_key, c.customer_id, c.customer_number, c.country, c.gender, c.marital_status, c.birthdate,
        coalesce(a.order_count, 0) AS order_count, coalesce(a.total_sales, 0) AS total_sales,
        a.first_order_date, a.last_order_date
@@ -482,12 +470,12 @@ FROM dc c LEFT JOIN (
   SELECT customer_key, count(DISTINCT order_number) AS order_count, CAST(sum(sales) AS BIGINT) AS total_sales,
          min(order_date) AS first_order_date, max(order_date) AS last_order_date
   FROM fs WHERE customer_key IS NOT NULL GROUP BY 1) a USING (customer_key)
-""")
+"""
 
 _AGE_SQL = """(year(order_date) - year(birthdate) - CASE WHEN month(order_date) < month(birthdate)
   OR (month(order_date) = month(birthdate) AND day(order_date) < day(birthdate)) THEN 1 ELSE 0 END)"""
 
-SALES_BY_AGE_BAND_SQL = W(f"""
+SALES_BY_AGE_BAND_SQL = f"""
 SELECT CASE WHEN {_AGE_SQL} IS NULL OR {_AGE_SQL} < 0 THEN 'unknown'
             WHEN {_AGE_SQL} < 25 THEN '<25' WHEN {_AGE_SQL} < 35 THEN '25-34'
             WHEN {_AGE_SQL} < 45 THEN '35-44' WHEN {_AGE_SQL} < 55 THEN '45-54'
@@ -495,24 +483,24 @@ SELECT CASE WHEN {_AGE_SQL} IS NULL OR {_AGE_SQL} < 0 THEN 'unknown'
        gender, count(*) AS line_count, count(DISTINCT customer_id) AS customer_count,
        CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales
 FROM flat WHERE customer_key IS NOT NULL GROUP BY 1, 2
-""")
+"""
 
-INACTIVE_CUSTOMERS_SQL = W("""
+INACTIVE_CUSTOMERS_SQL = """
 SELECT customer_id, last_order_date, CAST(DATE '2025-01-01' - last_order_date AS INTEGER) AS days_inactive
 FROM (SELECT c.customer_id, max(f.order_date) AS last_order_date
       FROM dc c LEFT JOIN fs f ON f.customer_key = c.customer_key GROUP BY 1) t
 WHERE last_order_date IS NULL OR DATE '2025-01-01' - last_order_date > 365
-""")
+"""
 
-TOP_CUSTOMERS_BY_COUNTRY_SQL = W(f"""
+TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""
 SELECT country, CAST(sales_rank AS INTEGER) AS sales_rank, customer_id, revenue FROM (
   SELECT *, row_number() OVER (PARTITION BY country ORDER BY revenue DESC, customer_id ASC) AS sales_rank
   FROM (SELECT {NORM_COUNTRY} AS country, customer_id, CAST(coalesce(sum(sales), 0) AS BIGINT) AS revenue
         FROM flat WHERE customer_id IS NOT NULL GROUP BY 1, 2) r) t
 WHERE sales_rank <= 5
-""")
+"""
 
-CUSTOMER_LIFETIME_VALUE_SQL = W("""
+CUSTOMER_LIFETIME_VALUE_SQL = """
 SELECT a.customer_key, c.customer_id, c.country, a.first_order_date, a.last_order_date, a.order_count,
        a.line_count, a.total_sales, CAST(a.total_sales AS DOUBLE) / a.order_count AS avg_order_value
 FROM (SELECT customer_key, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
@@ -520,10 +508,10 @@ FROM (SELECT customer_key, min(order_date) AS first_order_date, max(order_date)
              CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales
       FROM fs WHERE customer_key IS NOT NULL GROUP BY 1) a
 LEFT JOIN dc c USING (customer_key)
-""")
+"""
 
-CUSTOMER_COHORT_RETENTION_SQL = W("""
-, m AS (SELECT DISTINCT c.customer_id, date_trunc('month', f.order_date)::DATE AS order_month
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT c.customer_id, date_trunc('month', f.order_date)::DATE AS order_month
         FROM fs f JOIN dc c ON c.customer_key = f.customer_key
         WHERE f.order_date IS NOT NULL AND c.customer_id IS NOT NULL),
   co AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY 1),
@@ -534,10 +522,10 @@ SELECT co.cohort_month,
        sz.cohort_size, count(*) AS active_customers, CAST(count(*) AS DOUBLE) / sz.cohort_size AS retention
 FROM m JOIN co USING (customer_id) JOIN sz USING (cohort_month)
 GROUP BY 1, 2, 3
-""".replace("\n, m AS", ", m AS", 1))
+"""
 
-RFM_SEGMENTS_SQL = W("""
-, pc AS (SELECT c.customer_id, CAST(DATE '2025-01-01' - max(f.order_date) AS INTEGER) AS recency_days,
+RFM_SEGMENTS_SQL = """
+WITH pc AS (SELECT c.customer_id, CAST(DATE '2025-01-01' - max(f.order_date) AS INTEGER) AS recency_days,
                 count(DISTINCT f.order_number) AS frequency, CAST(coalesce(sum(f.sales), 0) AS BIGINT) AS monetary
          FROM fs f JOIN dc c ON c.customer_key = f.customer_key
          WHERE f.order_date IS NOT NULL AND c.customer_id IS NOT NULL GROUP BY 1),
@@ -549,43 +537,43 @@ FROM (
          CAST(1 + floor(5 * (SELECT count(*) FROM pc q WHERE q.frequency < p.frequency) / n.n) AS INTEGER) AS f_score,
          CAST(1 + floor(5 * (SELECT count(*) FROM pc q WHERE q.monetary < p.monetary) / n.n) AS INTEGER) AS m_score
   FROM pc p, n) s
-""".replace("\n, pc AS", ", pc AS", 1))
+"""
 
-RUNNING_SALES_BY_COUNTRY_SQL = W(f"""
+RUNNING_SALES_BY_COUNTRY_SQL = f"""
 SELECT country, order_month, month_sales,
        CAST(sum(month_sales) OVER (PARTITION BY country ORDER BY order_month
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_sales
 FROM (SELECT {NORM_COUNTRY} AS country, date_trunc('month', order_date)::DATE AS order_month,
              CAST(coalesce(sum(sales), 0) AS BIGINT) AS month_sales
       FROM flat WHERE order_date IS NOT NULL GROUP BY 1, 2) m
-""")
+"""
 
-PRODUCT_LINE_MIX_SQL = W("""
+PRODUCT_LINE_MIX_SQL = """
 SELECT order_year, product_line, line_sales, year_sales,
        CASE WHEN year_sales <> 0 THEN CAST(line_sales AS DOUBLE) / year_sales END AS share
 FROM (SELECT *, CAST(sum(line_sales) OVER (PARTITION BY order_year) AS BIGINT) AS year_sales
       FROM (SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_line,
                    CAST(coalesce(sum(sales), 0) AS BIGINT) AS line_sales
             FROM flat WHERE order_date IS NOT NULL GROUP BY 1, 2) l) t
-""")
+"""
 
-CATEGORY_YOY_GROWTH_SQL = W("""
-, y AS (SELECT category, CAST(year(order_date) AS INTEGER) AS order_year,
+CATEGORY_YOY_GROWTH_SQL = """
+WITH y AS (SELECT category, CAST(year(order_date) AS INTEGER) AS order_year,
                CAST(coalesce(sum(sales), 0) AS BIGINT) AS year_sales
         FROM flat WHERE order_date IS NOT NULL GROUP BY 1, 2)
 SELECT a.category, a.order_year, a.year_sales, b.year_sales AS prev_year_sales,
        CASE WHEN b.year_sales <> 0 THEN CAST(a.year_sales - b.year_sales AS DOUBLE) / b.year_sales END AS growth
 FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
-""".replace("\n, y AS", ", y AS", 1))
+"""
 
-MONTHLY_SALES_BY_CATEGORY_SQL = W("""
+MONTHLY_SALES_BY_CATEGORY_SQL = """
 SELECT date_trunc('month', order_date)::DATE AS order_month, category,
        CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        count(DISTINCT order_number) AS order_count, count(*) AS line_count
 FROM flat WHERE order_date IS NOT NULL GROUP BY 1, 2
-""")
+"""
 
-TOP_PRODUCTS_BY_REVENUE_SQL = W("""
+TOP_PRODUCTS_BY_REVENUE_SQL = """
 SELECT order_year, category, CAST(sales_rank AS INTEGER) AS sales_rank, product_key, product_number,
        product_name, revenue, quantity FROM (
   SELECT *, row_number() OVER (PARTITION BY order_year, category
@@ -595,28 +583,29 @@ SELECT order_year, category, CAST(sales_rank AS INTEGER) AS sales_rank, product_
                CAST(coalesce(sum(sales), 0) AS BIGINT) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
         FROM flat WHERE product_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3) p) t
 WHERE sales_rank <= 10
-""")
+"""
 
-SHIPPING_LEAD_TIMES_SQL = W("""
+SHIPPING_LEAD_TIMES_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, category, count(*) AS line_count,
        avg(shipping_date - order_date) AS avg_days_to_ship,
        CAST(max(shipping_date - order_date) AS INTEGER) AS max_days_to_ship,
        count(*) FILTER (WHERE due_date IS NOT NULL AND shipping_date > due_date) AS late_lines,
        CAST(count(*) FILTER (WHERE due_date IS NOT NULL AND shipping_date > due_date) AS DOUBLE) / count(*) AS late_share
 FROM flat WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL GROUP BY 1, 2
-""")
+"""
 
-SALES_PRODUCT_VERSION_ASOF_SQL = W("""
+SALES_PRODUCT_VERSION_ASOF_SQL = """
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_quantity, s.sls_sales, p.prd_id, p.prd_cost,
        CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS cost_amount,
        s.sls_sales - CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS margin
 FROM ss s LEFT JOIN sp p
   ON upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
  AND p.prd_start_dt <= s.sls_order_dt AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
-""")
+"""
 
-PRODUCT_COST_HISTORY_SQL = f"""
-WITH sp AS ({S.SILVER_PRODUCTS_SQL.replace('SELECT prd_id,', "SELECT upper(rtrim(prd_key, ' ')) AS product_key_norm, prd_id,", 1)})
+PRODUCT_COST_HISTORY_SQL = """
+WITH v AS (SELECT upper(rtrim(r.prd_key, ' ')) AS product_key_norm, sp.*
+           FROM sp JOIN crm_prd_info r ON r.prd_id = sp.prd_id)
 SELECT product_key_norm, count(*) AS versions,
        arg_min(prd_start_dt, (prd_start_dt, prd_id)) AS first_start,
        arg_max(prd_start_dt, (prd_start_dt, prd_id)) AS last_start,
@@ -624,31 +613,31 @@ SELECT product_key_norm, count(*) AS versions,
        arg_max(prd_cost, (prd_start_dt, prd_id)) AS last_cost,
        arg_max(prd_cost, (prd_start_dt, prd_id)) - arg_min(prd_cost, (prd_start_dt, prd_id)) AS cost_change,
        count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions
-FROM sp GROUP BY 1
+FROM v GROUP BY 1
 """
 
-ORDER_SIZE_DISTRIBUTION_SQL = W("""
+ORDER_SIZE_DISTRIBUTION_SQL = """
 SELECT lines, count(*) AS order_count, CAST(sum(order_sales) AS BIGINT) AS total_sales,
        CAST(sum(order_sales) AS DOUBLE) / count(*) AS avg_order_sales
 FROM (SELECT sls_ord_num, CAST(count(*) AS INTEGER) AS lines, coalesce(sum(sls_sales), 0) AS order_sales
       FROM ss GROUP BY 1) o GROUP BY 1
-""")
+"""
 
-ORDERS_ROLLUP_SQL = W("""
+ORDERS_ROLLUP_SQL = """
 SELECT sls_ord_num, count(*) AS line_count, count(DISTINCT sls_cust_id) AS customer_count,
        min(sls_cust_id) AS customer_id, min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date,
        max(sls_ship_dt) AS last_ship_date, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS total_quantity,
        CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS total_sales
 FROM ss GROUP BY 1
-""")
+"""
 
-WEEKLY_ACTIVE_CUSTOMERS_SQL = W("""
+WEEKLY_ACTIVE_CUSTOMERS_SQL = """
 SELECT date_trunc('week', sls_order_dt)::DATE AS week_start, count(DISTINCT sls_cust_id) AS active_customers,
        count(DISTINCT sls_ord_num) AS order_count, count(*) AS line_count
 FROM ss WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY 1
-""")
+"""
 
-SALES_DATE_CONSISTENCY_SQL = W("""
+SALES_DATE_CONSISTENCY_SQL = """
 SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS line_count,
        count(*) FILTER (WHERE sls_order_dt IS NULL) AS missing_order,
        count(*) FILTER (WHERE sls_ship_dt IS NULL) AS missing_ship,
@@ -657,4 +646,4 @@ SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS line_count
        count(*) FILTER (WHERE sls_due_dt < sls_order_dt) AS due_before_order,
        count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS ship_after_due
 FROM ss GROUP BY 1
-""")
+"""

@@ -391,12 +391,12 @@ def order_basket_pairs(spark: SparkSession, tables_dir: str, top: int = 100) ->
 
 
 # --------------------------------------------------------------------------
-# The same results in DuckDB SQL over the raw tables.
+# The same results in DuckDB SQL over the raw tables, the silver tables of customers (sc), products (sp),
+# sales (ss), demographics (sd) and locations (sl), and the star: customers dc, products dp, sales fs, flat sales flat.
 
-W = G._with_silver
 
-ORPHAN_SALES_SQL = W("""
-, r AS (
+ORPHAN_SALES_SQL = """
+WITH r AS (
   SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id,
          s.sls_cust_id IS NULL OR s.sls_cust_id NOT IN (SELECT cst_id FROM sc WHERE cst_id IS NOT NULL) AS no_c,
          upper(rtrim(s.sls_prd_key, ' ')) NOT IN (
@@ -406,15 +406,15 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        CASE WHEN no_c AND no_p THEN 'both' WHEN no_c THEN 'no_customer' ELSE 'no_product' END AS reason,
        count(*) AS line_count
 FROM r WHERE no_c OR no_p GROUP BY 1, 2, 3, 4
-""".replace("\n, r AS", ", r AS", 1))
+"""
 
-AMBIGUOUS_PRODUCT_MATCHES_SQL = W("""
+AMBIGUOUS_PRODUCT_MATCHES_SQL = """
 SELECT v.product_number, v.current_versions, l.sales_lines, l.sales_lines * (v.current_versions - 1) AS extra_fact_rows
 FROM (SELECT upper(rtrim(prd_key, ' ')) AS product_number, count(*) AS current_versions
       FROM sp WHERE prd_end_dt IS NULL GROUP BY 1 HAVING count(*) >= 2) v
 JOIN (SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, count(*) AS sales_lines FROM ss GROUP BY 1) l
 USING (product_number)
-""")
+"""
 
 _ALIGN = """
 SELECT '{src}' AS source, count(*) AS erp_rows,
@@ -426,16 +426,7 @@ SELECT '{src}' AS source, count(*) AS erp_rows,
 FROM {tbl} e
 """
 
-CUSTOMER_ID_ALIGNMENT_SQL = W(
-    _ALIGN.format(src="demographics", tbl="sd") + " UNION ALL " + _ALIGN.format(src="locations", tbl="sl")
-)
-
-GENDER_SOURCE_CONFLICTS_SQL = W("""
-SELECT DISTINCT c.cst_id AS customer_id, c.cst_gndr AS crm_gender, d.gen AS erp_gender,
-       CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS resolved_gender
-FROM sc c LEFT JOIN sd d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
-WHERE c.cst_gndr IS DISTINCT FROM d.gen
-""")
+CUSTOMER_ID_ALIGNMENT_SQL = _ALIGN.format(src="demographics", tbl="sd") + " UNION ALL " + _ALIGN.format(src="locations", tbl="sl")
 
 _DUP_WHOLE = "cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date"
 
@@ -463,33 +454,6 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details GROUP BY ALL HAVING count(*) >= 2
 """
 
-CODE_VALUE_AUDIT_SQL = """
-SELECT 'crm_cust_info.cst_marital_status' AS column_name, cst_marital_status AS raw_value,
-       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
-         AS decoded_value, count(*) AS row_count
-FROM crm_cust_info GROUP BY 2
-UNION ALL
-SELECT 'crm_cust_info.cst_gndr', cst_gndr,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END, count(*)
-FROM crm_cust_info GROUP BY 2
-UNION ALL
-SELECT 'crm_prd_info.prd_line', prd_line,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
-            WHEN 'T' THEN 'Touring' ELSE 'n/a' END, count(*)
-FROM crm_prd_info GROUP BY 2
-UNION ALL
-SELECT 'erp_cust_az12.gen', gen,
-       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END, count(*)
-FROM erp_cust_az12 GROUP BY 2
-UNION ALL
-SELECT 'erp_loc_a101.cntry', cntry,
-       CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'GERMANY'
-            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-            WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a' ELSE trim(cntry, ' ') END, count(*)
-FROM erp_loc_a101 GROUP BY 2
-"""
-
 BASKET_PAIRS_SQL = """
 WITH m AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key, ' ')) AS p FROM crm_sales_details),
      n AS (SELECT count(DISTINCT sls_ord_num) AS n FROM crm_sales_details)

@@ -79,11 +79,43 @@ class VersionedTable:
             raise LookupError(f"table {self.name} has no committed contents under {self.root}")
         return self.spark.read.parquet(self.version_path(version))
 
-    def publish_view(self) -> DataFrame:
-        """Register the current contents under the table's name for SQL users."""
-        df = self.read()
-        df.createOrReplaceTempView(self.name)
-        return df
+
+class TableSet:
+    """Tables under ``root`` that depend on each other and become visible together.
+
+    Each table's rows are staged as usual. One record in the set's own commit log then names the
+    version of every table, so readers see all tables of one load or all of the load before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, names: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = {name: VersionedTable(spark, root, name) for name in names}
+
+    def commit(self, versions: dict[str, str]) -> None:
+        if set(versions) != set(self.tables):
+            raise ValueError("a commit names a version of every table of the set")
+        entry = self.spark.createDataFrame([(_new_version(), versions)], "release string, versions map<string,string>")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+    def versions(self) -> dict[str, str]:
+        """Version of every table in the newest commit."""
+        try:
+            newest = self.spark.read.parquet(f"{self.root}/{COMMITS}").orderBy(F.col("release").desc()).first()
+        except AnalysisException:
+            newest = None
+        if newest is None:
+            raise LookupError(f"nothing has been committed under {self.root}")
+        return newest["versions"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.tables[name].version_path(self.versions()[name]))
+
+    def publish_views(self) -> None:
+        """Give the committed tables catalog names, which other sessions on the catalog can query."""
+        for name, version in self.versions().items():
+            path = self.tables[name].version_path(version)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 def full_refresh(df: DataFrame, root: str, name: str) -> VersionedTable:

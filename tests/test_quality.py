@@ -1,7 +1,6 @@
 """Audits against DuckDB statements and brute-force counts over the same rows."""
 
 import os
-from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +12,8 @@ CASES = [
     (Q.orphan_sales, Q.ORPHAN_SALES_SQL),
     (Q.ambiguous_product_matches, Q.AMBIGUOUS_PRODUCT_MATCHES_SQL),
     (Q.customer_id_alignment, Q.CUSTOMER_ID_ALIGNMENT_SQL),
-    (Q.gender_source_conflicts, Q.GENDER_SOURCE_CONFLICTS_SQL),
     (Q.duplicate_customer_records, Q.DUPLICATE_CUSTOMER_RECORDS_SQL),
     (Q.duplicate_sales_lines, Q.DUPLICATE_SALES_LINES_SQL),
-    (Q.code_value_audit, Q.CODE_VALUE_AUDIT_SQL),
     (Q.order_basket_pairs, Q.BASKET_PAIRS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
@@ -62,18 +59,3 @@ def test_column_profile_matches_brute_force(spark, folder):
             else:
                 lo, hi = min(present), max(present)
             assert (r.min_value, r.max_value) == (_text(lo), _text(hi)), (table, column)
-
-
-def test_repair_audit_counts_changes(spark, odd):
-    rows = {(r.table_name, r.column_name): r for r in Q.repair_audit(spark, odd).collect()}
-    assert len(rows) == 16
-    for r in rows.values():
-        assert 0 <= r.nulled <= r.changed <= r.row_count
-    sales = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "crm_sales_details.parquet")).to_pylist()
-    zero_dates = sum(1 for s in sales if s["sls_order_dt"] is not None and len(str(s["sls_order_dt"])) != 8)
-    assert rows[("crm_sales_details", "sls_order_dt")].nulled >= zero_dates
-    # Decoded codes always change unless the raw value already is the label.
-    cust = Counter(r["cst_gndr"] for r in pq.read_table(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd", "crm_cust_info.parquet")).to_pylist())
-    assert rows[("crm_cust_info", "cst_gndr")].nulled == 0
-    assert cust
