@@ -6,8 +6,8 @@
   per group), so no group is ever sorted in one task.
 - Heavy products are counted exactly with a map-side combined aggregation;
   the total comes from the aggregated counts, not a second scan.
-- The audit sample keeps a row when a seeded hash of the row falls under the
-  sampling rate, so the same seed and input give the same rows whatever the
+- The audit sample keeps a row when a seeded hash of the row and its copy
+  number falls under the sampling rate, so the same seed and input give the same rows whatever the
   partitioning.
 """
 
@@ -65,10 +65,14 @@ def build_heavy_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame
 
 
 def build_sample_sales_audit(fact: DataFrame, seed: int = 42, rate: float = 0.01) -> DataFrame:
-    """Rows kept with probability ``rate`` each, decided by a seeded hash of the whole row."""
+    """Rows kept with probability ``rate`` each, decided by a seeded hash of the row and its copy number.
+
+    Rows equal in every column are counted and numbered, so each copy is chosen for itself.
+    """
     cols = G.FACT_COLUMNS
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(SAMPLE_BUCKETS))
-    kept = fact.filter(bucket < F.lit(int(rate * SAMPLE_BUCKETS)))
+    copies = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in cols]), F.lit(SAMPLE_BUCKETS))
+    kept = copies.filter(bucket < F.lit(int(rate * SAMPLE_BUCKETS)))
     return kept.select(F.year("order_date").cast("int").alias("order_year"), *cols)
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.sources import landing as L
-from starhouse.sources.tables import read_raw
+from starhouse.sources.tables import read_raw, table_path
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +29,22 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.quarantine(landing_lines(spark, tables_dir))
 
 
+def refused_files(lines: DataFrame) -> DataFrame:
+    """Landed files whose header is not the declared one: the header seen and the one expected."""
+    landed = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    expected = F.when(F.col("feed") == L.SALES_FEED, F.lit(L.SALES_LAYOUT.header)).when(F.col("feed") == L.CUSTOMER_FEED, F.lit(L.CUSTOMER_LAYOUT.header))
+    return L.header_check(lines).filter(~F.col("header_ok")).join(landed, "file_name").select(
+        "file_name", "landed_at", "feed", F.col("header").alias("header_seen"), expected.alias("header_expected"), F.col("data_lines").alias("refused_lines")
+    )
+
+
+def landing_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused files of the landing zone and of the corrections exported by hand."""
+    again = spark.read.parquet(table_path(tables_dir, "landing_reexports"))
+    lines = landing_lines(spark, tables_dir)
+    return refused_files(lines.unionByName(again.select(lines.columns)))
+
+
 # --------------------------------------------------------------------------
 # The same results in DuckDB SQL over the landing table.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import norm
@@ -305,6 +305,38 @@ def build_sales_product_version_asof(sales: DataFrame, products: DataFrame) -> D
     )
 
 
+def build_product_margin_by_month(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly revenue, cost and margin per category, each sale costed at the version valid on its day.
+
+    Every sale counts once: a product and day has one version, the newest of those
+    valid then. Sales without a version or quantity have no cost.
+    """
+    k = categories.groupBy(norm("id").alias("_cat")).agg(F.min_by("cat", "id").alias("category"))
+    p = products.withColumn("_cat", norm("cat_id")).join(k, "_cat", "left").select(
+        norm("prd_key").alias("_key"), "prd_start_dt", "prd_end_dt", F.struct("prd_start_dt", "prd_id", "prd_cost", "category").alias("_version")
+    )
+    # Lines that agree in product, day, quantity and amount share a version: they are counted first.
+    lines = sales.filter(F.col("sls_order_dt").isNotNull()).groupBy(norm("sls_prd_key").alias("_key"), "sls_order_dt", "sls_quantity", "sls_sales").agg(F.count(F.lit(1)).alias("n"))
+    valid = (F.col("prd_start_dt") <= F.col("sls_order_dt")) & (F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt")))
+    days = lines.select("_key", "sls_order_dt").distinct()
+    version = days.join(p, "_key").filter(valid).groupBy("_key", "sls_order_dt").agg(F.max("_version").alias("v"))
+    costed = F.col("v").isNotNull() & F.col("sls_quantity").isNotNull() & F.col("sls_sales").isNotNull()
+    n, amount = F.col("n"), F.col("sls_sales").cast("long")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    months = lines.join(version, ["_key", "sls_order_dt"], "left").groupBy(F.trunc("sls_order_dt", "month").alias("order_month"), F.col("v.category").alias("category")).agg(
+        total(n).alias("line_count"),
+        total(n * amount).alias("total_sales"),
+        total(F.when(costed, n)).alias("costed_lines"),
+        total(F.when(costed, n * amount)).alias("costed_sales"),
+        total(F.when(costed, n * F.col("sls_quantity") * F.col("v.prd_cost"))).alias("total_cost"),
+    )
+    margin = F.col("costed_sales") - F.col("total_cost")
+    return months.withColumn("margin", margin).withColumn("margin_share", F.when(F.col("costed_sales") != 0, margin / F.col("costed_sales")).cast("double"))
+
+
 def build_product_cost_history(products_with_chain: DataFrame) -> DataFrame:
     """Version count, first and last start and cost per product chain."""
     order = F.struct("prd_start_dt", "prd_id")
@@ -435,6 +467,11 @@ def sales_product_version_asof(spark: SparkSession, tables_dir: str, as_of: date
     )
 
 
+def product_margin_by_month(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    s = G.silver_frames(spark, tables_dir, as_of)
+    return build_product_margin_by_month(s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 def product_cost_history(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     bronze = read_raw(spark, tables_dir, "crm_prd_info")
     return build_product_cost_history(S.clean_products(bronze, as_of, keep_chain_key=True))

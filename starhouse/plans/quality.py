@@ -361,6 +361,35 @@ def code_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_code_value_audit(_raw(spark, tables_dir))
 
 
+def reconcile_revenue(bronze: DataFrame, sales: DataFrame, flat: DataFrame) -> DataFrame:
+    """Delivered against reported revenue per order year.
+
+    ``bronze`` gives the raw amounts by raw order date, ``sales`` the repaired ones, ``flat`` the
+    rows that duplicate dimension matches have multiplied. Each is summed up on its own.
+    """
+
+    def total(value: Column | str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    year = F.year("order_date").alias("order_year")
+    raw = bronze.select(C.parse_int_date("sls_order_dt").alias("order_date"), "sls_sales").groupBy(year).agg(F.count(F.lit(1)).alias("raw_lines"), total("sls_sales").alias("raw_sales"))
+    repaired = sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(total("sls_sales").alias("repaired"))
+    unassigned = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    reported = flat.groupBy(year).agg(F.count(F.lit(1)).alias("fact_lines"), total("sales").alias("reported_sales"), total(F.when(unassigned, F.col("sales"))).alias("unassigned_sales"))
+    joined = raw.join(repaired, raw["order_year"].eqNullSafe(repaired["order_year"])).join(reported, raw["order_year"].eqNullSafe(reported["order_year"]))
+    return joined.select(
+        raw["order_year"], "raw_lines", "raw_sales",
+        (F.col("repaired") - F.col("raw_sales")).alias("repair_effect"),
+        (F.col("fact_lines") - F.col("raw_lines")).alias("extra_lines"),
+        (F.col("reported_sales") - F.col("repaired")).alias("match_effect"),
+        "reported_sales", "unassigned_sales",
+    )
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_revenue(read_raw(spark, tables_dir, "crm_sales_details"), S.silver_sales(spark, tables_dir), G.report_sales(spark, tables_dir))
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [profile_table(read_raw(spark, tables_dir, name), name) for name in RAW_TABLES]
     out = parts[0]

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from starhouse.plans import ingest as I
@@ -80,3 +83,18 @@ def test_header_check_flags_wrong_and_unknown_files(spark):
     assert got["source_crm/cust_info_1.csv"].header is None and got["source_crm/cust_info_1.csv"].header_ok is False
     assert got["other/file.csv"].feed == "unknown" and got["other/file.csv"].header_ok is False
     assert L.lines_of_good_files(_lines(spark, rows)).count() == 0
+
+
+def test_refused_files_are_those_with_another_first_line(spark, odd):
+    files = {}
+    for table in ("landing_lines", "landing_reexports"):
+        for row in pq.read_table(os.path.join(odd, f"{table}.parquet")).to_pylist():
+            files.setdefault(row["file_name"], []).append(row)
+    expected = set()
+    for name, rows in files.items():
+        layout = next((x for x in (L.SALES_LAYOUT, L.CUSTOMER_LAYOUT) if name.startswith(x.prefix)), None)
+        header = next((r["line"] for r in rows if r["line_no"] == 1), None)
+        declared = ",".join(layout.schema.fieldNames()) if layout else None
+        if header is None or header != declared:
+            expected.add((name, rows[0]["landed_at"], layout.feed if layout else "unknown", header, declared, sum(r["line_no"] != 1 for r in rows)))
+    assert {tuple(r) for r in I.landing_rejected_files(spark, odd).collect()} == expected and expected

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from starhouse.plans import gold as G
+from starhouse.plans import marts as M
 from starhouse.plans import quality as Q
 from starhouse.plans import silver as S
 from starhouse.schemas import RAW_TABLES
@@ -170,6 +171,11 @@ def test_audits_of_the_same_rows(spark, folder):
     }
 
 
+def test_revenue_and_margin_of_the_same_rows(spark, folder):
+    same(Q.revenue_reconciliation(spark, folder), [(2024, 5, 29, 9, 0, 0, 38, 7), (None, 1, 0, 12, 1, 12, 24, 24)])
+    same(M.product_margin_by_month(spark, folder), [(D(2024, 1, 1), "Bikes", 4, 31, 4, 31, 70, -39, -39 / 31), (D(2024, 12, 1), None, 1, 7, 0, 0, 0, 0, None)])
+
+
 def test_load_stamp_does_not_depend_on_the_time_zone(folder):
     code = (
         "import sys; from starhouse.session import build_session; from starhouse.plans import silver\n"
