@@ -134,6 +134,8 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
 
     A block has about ``block_bytes``, or one longer document. Null texts count as empty.
     """
+    # Arrow keeps the pages of earlier batches, a hundred megabytes and more, until told otherwise.
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
