@@ -1,11 +1,16 @@
 """Removal of passages that documents repeat, by hashed runs of consecutive sentences.
 
 A sentence ends at a full stop, question or exclamation mark before white space, and at a line
-break; one of more than twelve words is cut after every twelfth. From each sentence on, and up
-to each sentence, the shortest run of at least thirty words is hashed; such a run always holds
-three sentences or more. Runs with equal hashes are joined over the whole corpus. The first one,
-by document id and place, stays; every sentence that another one covers is removed. Every
-sentence of a repeated passage of fifty words lies in such a run, wherever the passage stands.
+break. One of more than twelve words is cut where its words say so: of any twelve in a row, after
+the one with the smallest hash. So no piece is longer than twelve words, and a repeated passage is
+cut alike in all places, but for its first and last words, whatever stands before it on the line.
+
+From each sentence on, and up to each sentence, the shortest run of at least thirty words is
+hashed; such a run always holds three sentences or more. Runs with equal hashes are joined over
+the whole corpus. The first one, by document id and place, stays; every sentence that another one
+covers is removed. Every sentence of a repeated passage of fifty words lies in such a run. Where a
+passage begins or ends within a sentence, up to twelve words stay at that end, and it is found for
+certain from seventy words on.
 """
 
 from __future__ import annotations
@@ -28,8 +33,22 @@ SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[list(b".!?")] = True
 
 
+def smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """Index of the smallest value, the first one of equals, in each window of ``size`` values."""
+    at, width = np.arange(len(values)), 1
+    while width < size:
+        step = min(width, size - width)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        width += step
+    return at
+
+
 def sentence_bounds(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and end word of every sentence, and the index of each document's first sentence."""
+    """First word and end word of every sentence, and the index of each document's first sentence.
+
+    The words' hashes decide where long sentences are cut, so they must not depend on case.
+    """
     n = len(words.start)
     if not n:
         return words.start, words.start, np.zeros(len(words.first), dtype=np.int64)
@@ -37,9 +56,11 @@ def sentence_bounds(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndar
     ends = SENTENCE_END[data[words.end - 1]]
     ends[:-1] |= np.searchsorted(breaks, words.end[:-1]) < np.searchsorted(breaks, words.start[1:])
     ends[words.first[1:][words.first[1:] > words.first[:-1]] - 1] = True
+    if n > LONGEST_SENTENCE:
+        ended = np.append(0, np.cumsum(ends))
+        within = ended[LONGEST_SENTENCE:] == ended[:-LONGEST_SENTENCE]
+        ends[smallest_in_windows(words.hash, LONGEST_SENTENCE)[within]] = True
     starts = np.append(0, np.flatnonzero(ends)[:-1] + 1)
-    place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    starts = np.flatnonzero(place % LONGEST_SENTENCE == 0)
     return starts, np.append(starts[1:], n), np.searchsorted(starts, words.first)
 
 
@@ -87,7 +108,7 @@ def cut_runs(text: str, runs: list[int]) -> tuple[str, int]:
     """The text without the sentences of these runs, and how many those are."""
     content = text.encode()
     data = np.frombuffer(content, dtype=np.uint8)
-    words = find_words(data, np.array([0, len(data)]), WHITESPACE)
+    words = find_words(LOWER[data], np.array([0, len(data)]), WHITESPACE)
     start, _, _ = sentence_bounds(data, words)
     gone = np.zeros(len(start) + 1, dtype=np.int64)
     for run in runs:

@@ -1,7 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from starhouse.llm.passages import remove_repeated_passages
+from starhouse.llm.text_arrays import span_hashes
 
 R = random.Random(11)
 VOCABULARY = ["".join(R.choices("abcdefghijklmnop", k=R.randint(2, 7))) for _ in range(3000)]
@@ -17,6 +20,19 @@ def prose(n_words):
     return " ".join(out)
 
 
+def word_hash(word):
+    data = np.frombuffer("".join(c.lower() if c.isascii() else c for c in word).encode(), dtype=np.uint8)
+    return int(span_hashes(data, np.array([0]), np.array([len(data)]))[0])
+
+
+def pieces(sentence):
+    """A sentence's words, cut after the smallest hash of any twelve words that aren't its end."""
+    hashes = [word_hash(w[0]) for w in sentence]
+    cuts = {min(range(a, a + 12), key=hashes.__getitem__) + 1 for a in range(len(sentence) - 12)}
+    places = [0, *sorted(cuts), len(sentence)]
+    return [sentence[a:b] for a, b in zip(places, places[1:], strict=False)]
+
+
 def cut_by_hand(texts):
     """The definition: compare all runs of all documents, in order of document and place."""
     units, runs = {}, []
@@ -27,7 +43,7 @@ def cut_by_hand(texts):
             current.append(w)
             gap = text[w.end() : words[k + 1].start()] if k + 1 < len(words) else "\n"
             if w[0][-1] in ".!?" or "\n" in gap:
-                own += [current[a : a + 12] for a in range(0, len(current), 12)]
+                own += pieces(current)
                 current = []
         units[i] = own
         size = [len(u) for u in own]
@@ -63,6 +79,19 @@ def test_result_equals_a_comparison_of_all_runs(spark):
     assert not any(got[i]["removed_sentences"] for i in range(60) if i % 3)
 
 
+def test_passages_within_a_line(spark):
+    """Without marks that end a sentence, and behind and before any number of other words."""
+    for mark in ("", ".\u201d", "\u0964", "\u061f"):
+        passage = [w + (mark if k % 9 == 8 else "") for k, w in enumerate(R.choices(VOCABULARY, k=100))]
+        texts = {i: " ".join([*R.choices(VOCABULARY, k=i), *passage, *R.choices(VOCABULARY, k=3 * i % 14)]) for i in range(26)}
+        texts[26] = " ".join(["Other", *passage[:70], "words"]).upper()
+        expected, _ = cut_by_hand(texts)
+        got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+        assert got == expected and got[0] == texts[0]
+        assert all(len(got[i].split()) <= i + 3 * i % 14 + 24 for i in range(1, 26))
+        assert len(got[26].split()) <= 2 + 24
+
+
 def test_odd_rows(spark):
     passage = prose(80)
     rows = [(1, passage, None, 1), (1, passage, None, 1), (2, None, "x", 2), (3, "", "x", 3), (None, passage, "x", 4), (4, "  " + passage + " end", "é", 5), (5, (prose(50) + " ") * 2000, "x", 6)]
