@@ -116,17 +116,18 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(stored), np.concatenate(looked_up, axis=1)
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (as a signed bigint) of every document; null texts have no words."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, others: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, ``others`` (bigint columns) and fingerprint (as a signed bigint) of every document; null texts have no words."""
+    names = ["doc_id", *others]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch["text"]):
                 content = data.tobytes()
                 found = [fingerprint(content[a:b], shingle_words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(low, high - low), pa.array(np.array(found, dtype=np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*(batch[name].slice(low, high - low) for name in names), pa.array(np.array(found, dtype=np.uint64).view(np.int64))], names=[*names, "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), *others, "text").mapInArrow(compute, ", ".join(f"{name} long" for name in [*names, "fingerprint"]))
 
 
 def near_links(nodes: DataFrame) -> DataFrame:
@@ -169,13 +170,20 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id, unchanged and with all columns.
+    """One row of each group of near duplicates, unchanged and with all columns.
 
-    Rows that share a doc_id are one document, and one of them stays. Rows without a doc_id all stay.
+    That is the row with the smallest doc_id, and of several with that doc_id the one with the
+    smallest hash. Only texts make a group: rows that share a doc_id but no text are apart. A row
+    without a doc_id stays only if its whole group has none.
     """
-    first = group_near_duplicates(documents, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
+    ensure_checkpoint_dir(documents.sparkSession)
+    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    nodes = fingerprints(rows, shingle_words, ("_row",)).groupBy("fingerprint").agg(F.min(order).alias("first")).checkpoint()
+    components = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint")))
+    groups = nodes.join(components, F.col("fingerprint") == F.col("node"), "left").groupBy(F.coalesce("component", "fingerprint").alias("group"))
+    first = groups.agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

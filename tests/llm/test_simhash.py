@@ -4,7 +4,7 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 from starhouse.llm.components import connected_components
-from starhouse.llm.simhash import fuzzy_keys, group_near_duplicates, near_links
+from starhouse.llm.simhash import drop_near_duplicates, fuzzy_keys, group_near_duplicates, near_links
 
 
 def fingerprint_by_hand(text):
@@ -75,5 +75,15 @@ def test_groups_of_texts(spark):
     assert sorted((r["component_id"] for r in got if r["doc_id"] is None), key=str) == [8, None]
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows that share a doc_id without sharing a text, and rows without a doc_id."""
+    r = random.Random(8)
+    a, b, c, d = (" ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(200)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, a), (2, b), (3, c), (None, c), (None, d), (None, d), (None, a.upper())]
+    for given in (rows, rows[::-1]):
+        kept = drop_near_duplicates(spark.createDataFrame(given, "doc_id long, text string")).collect()
+        assert sorted((tuple(k) for k in kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, d)], key=str)
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
