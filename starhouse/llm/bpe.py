@@ -13,24 +13,39 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from starhouse.llm.text_arrays import text_blocks
+from starhouse.llm.token_columns import RememberedWords, add_decoded, add_tokens, joined_tokens
 from starhouse.sources.tables import table_path
 
-REMEMBERED_WORDS = 300_000
 NO_MERGE = 1 << 62
 
+NEW_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)}, **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
+"""Capital letters, with their small ones, that Unicode has added since version 15.1."""
+
+
+NEW_LETTERS = [
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC), (0x208F, 0x208F), (0x209D, 0x209F), (0xA7CE, 0xA7CF),
+    (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2), (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D), (0x107BB, 0x107BF), (0x10940, 0x10959), (0x10EC5, 0x10EC7),
+    (0x10ED9, 0x10EEE), (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB), (0x11DE0, 0x11DE9), (0x11DF1, 0x11DF1), (0x1246F, 0x1246F), (0x12475, 0x1247F),
+    (0x12550, 0x12686), (0x16EA0, 0x16EB8), (0x16EBB, 0x16ED3), (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA), (0x18D09, 0x18D20),
+    (0x18D80, 0x18DF2), (0x18E00, 0x19191), (0x191A0, 0x191D2), (0x1B123, 0x1B128), (0x1B168, 0x1B168), (0x1D6A6, 0x1D6A6), (0x1DF1F, 0x1DF24),
+    (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96), (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE), (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED),
+    (0x1E6F0, 0x1E6F4), (0x1E6FE, 0x1E6FF), (0x2B73A, 0x2B73F), (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD), (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+]
+"""Ranges of the letters and digits that Unicode has added since version 16. The vocabulary's rules count them as symbols."""
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in the vocabulary.
@@ -43,8 +58,8 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-class WordEncoder(dict):
-    """Token ids of words, as little-endian 32-bit integers; unseen words are encoded on first use."""
+class WordEncoder(RememberedWords):
+    """Encodes and decodes with one vocabulary; unseen words are encoded on first use."""
 
     def __init__(self, definition: bytes):
         super().__init__()
@@ -54,7 +69,10 @@ class WordEncoder(dict):
         if steps != ["NFC", "Replace", "Lowercase"] or model["end_of_word_suffix"] is None or not split["invert"]:
             raise ValueError("the vocabulary file is not of the lower-casing kind with word ends")
         vocabulary = model["vocab"]
-        self.pieces = regex.compile(split["pattern"]["Regex"])
+        pattern, new = split["pattern"]["Regex"], "".join(f"{chr(a)}-{chr(b)}" for a, b in NEW_LETTERS)
+        self.pieces = regex.compile(pattern)
+        self.new = re.compile(f"[{new}{''.join(map(chr, NEW_CAPITALS))}]")
+        self.old_pieces = regex.compile(pattern.replace(r"\p{L}", rf"[\p{{L}}--[{new}]]").replace(r"\p{N}", rf"[\p{{N}}--[{new}]]"), regex.VERSION1)
         self.special = {token["content"]: token["id"] for token in read["added_tokens"]}
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         suffix = model["end_of_word_suffix"]
@@ -70,13 +88,9 @@ class WordEncoder(dict):
             tokens[number] = token
         self.tokens = pa.array(tokens, pa.string())
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+    def encode_word(self, word: str) -> list[int]:
         *inner, final = word.encode()
-        ids = self.merge([*(self.inner[b] for b in inner), self.final[final]])
-        found = self[word] = np.array(ids, dtype="<i4").tobytes()
-        return found
+        return self.merge([*(self.inner[b] for b in inner), self.final[final]])
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the lowest-ranked merge, leftmost first, until no adjacent pair has one."""
@@ -137,8 +151,13 @@ class WordEncoder(dict):
         if not text.isascii():
             # Each capital sigma becomes the plain small one, also at the end of a word.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            if self.new.search(text):
+                return b"".join(map(self.__getitem__, self.old_pieces.findall(text.translate(NEW_CAPITALS).lower())))
         return b"".join(map(self.__getitem__, self.pieces.findall(text.lower())))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        return joined_tokens(self.tokens, ids, " ")
+
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: bytes) -> WordEncoder:
@@ -146,28 +165,19 @@ def encoder_of(definition: bytes) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def encode_texts(documents: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text; null and empty texts get an empty array.
-
-    Special tokens are recognized where their strings stand in a text; none are added. The
-    column ``ids`` is replaced if it exists. Rows are otherwise kept as they are.
-    """
+def read_definition(vocabulary_path: str) -> bytes:
     with open(vocabulary_path, "rb") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
-    kept = documents.drop(ids)
+        return file.read()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
-        for batch in batches:
-            for low, high, data, offsets in text_blocks(batch[text]):
-                content = data.tobytes()
-                found = [encoder.encode(content[a:b].decode()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
-                own = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([*own.columns, lists], names=[*own.schema.names, ids])
 
-    return kept.mapInArrow(encode, StructType([*kept.schema, StructField(ids, ArrayType(IntegerType()))]))
+def encode_texts(documents: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each text and, if ``decoded`` names a column, the text read back from them.
+
+    Null and empty texts get an empty array. Special tokens are recognized where their strings
+    stand in a text; none are added. Columns of the same names are replaced; rows are otherwise
+    kept as they are.
+    """
+    return add_tokens(documents, read_definition(vocabulary_path), encoder_of, text, ids, decoded)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -175,24 +185,7 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, ids: str = "token_ids",
 
     A null array gives a null text. The column ``decoded`` is replaced if it exists.
     """
-    with open(vocabulary_path, "rb") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
-    kept = encoded.drop(decoded)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder_of(shared.value).tokens
-        for batch in batches:
-            for low in range(0, len(batch), 32):
-                own = batch.slice(low, 32)
-                lists = own[ids]
-                first = lists.offsets[0].as_py()
-                strings = tokens.take(lists.values.slice(first, lists.offsets[-1].as_py() - first))
-                places = pc.subtract(lists.offsets, first)
-                texts = pc.binary_join(pa.ListArray.from_arrays(places, strings), pa.scalar(" ", strings.type))
-                texts = pc.if_else(lists.is_valid(), texts, None)
-                yield pa.RecordBatch.from_arrays([*own.columns, texts], names=[*own.schema.names, decoded])
-
-    return kept.mapInArrow(decode, StructType([*kept.schema, StructField(decoded, StringType())]))
+    return add_decoded(encoded, read_definition(vocabulary_path), encoder_of, ids, decoded)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -202,8 +195,7 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary_path: str | N
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    encoded = encode_texts(documents, path).drop("text")
-    return decode_ids(encoded, path).select(
+    return encode_texts(documents, path, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

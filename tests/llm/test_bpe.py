@@ -1,11 +1,13 @@
+import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from starhouse.llm.bpe import WordEncoder, decode_ids, encode_texts
+from starhouse.llm.bpe import NEW_CAPITALS, WordEncoder, decode_ids, encode_texts, token_digests
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -66,3 +68,20 @@ def test_no_rows_and_null_ids(spark):
     assert encode_texts(spark.createDataFrame([], "text string"), PATH).count() == 0
     got = decode_ids(spark.createDataFrame([(None,), ([],), ([320, 49407],)], "token_ids array<int>"), PATH).collect()
     assert [r["decoded"] for r in got] == [None, "", "a</w> <|endoftext|>"]
+
+
+def test_characters_of_all_ages(encoder, library):
+    texts = [f"a{chr(c)}b" for c in [*range(0x80, 0xD800, 7), *range(0xE000, 0x20000, 7), *NEW_CAPITALS, *NEW_CAPITALS.values(), 0x88F, 0x323B0]]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(encoder.encode(text), dtype="<i4").tolist() == expected.ids
+
+
+def test_digests_of_the_documents_table(spark, sf001, library):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = set()
+    for row in pq.read_table(os.path.join(sf001, "documents.parquet"), columns=["doc_id", "text"]).to_pylist():
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        expected.add((row["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
+    assert {tuple(r) for r in token_digests(spark, sf001).collect()} == expected
