@@ -44,7 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document in place of its text, and the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    return bpe.encode_texts(docs, vocabulary, decoded="decoded").drop("text")
 
 
 STAGES = [
