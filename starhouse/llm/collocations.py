@@ -2,14 +2,15 @@
 
 Texts are dealt into shards that are read in turn, over and over. A word is counted from the start.
 A longer phrase is counted as soon as both phrases that it consists of but for its last or first
-word have been seen often enough, which may be in the middle of a cycle; counting it ends when it
+word have reached the threshold, which may be in the middle of a cycle; counting it ends when it
 has been counted in every shard once. So phrases of all lengths are counted side by side, and most
-rare ones never.
+rare ones never. The threshold for a shard is its share of the whole: what is frequent in all of
+them together reaches it in one of them. So the counts of each step stand for themselves, and are
+added up only at the end.
 
-Which phrases have been seen often enough is kept in a table of fixed size, by hash. Phrases that
-share a place in it may be counted earlier than need be, which costs time but changes no count:
-counts are by the phrases themselves and complete for every frequent phrase. Counts are added up
-within a task before they are stored, and joined only at the end.
+Which phrases have reached the threshold is kept in a table of fixed size, by hash. Phrases that
+share a place in it may be counted without need, which costs time but changes no count: phrases
+are counted by their words, completely if they are frequent.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from starhouse.operators.windows import top_n_per_group
 from starhouse.sources.scratch import scratch_folder
 from starhouse.sources.tables import table_path
 
-SHARDS = 4
+SHARDS = 3
 SLOT_BITS = 22
 NEVER = 255
 BLOCK_BYTES = 4 << 20
@@ -36,7 +37,7 @@ PIECE_END[list(b".,;:!?\n\x0b\x0c\r")] = True
 SEPARATORS = PIECE_END.copy()
 SEPARATORS[list(b" \t")] = True
 
-COUNTS = "lang string, phrase string, size int, slot int, n long"
+COUNTS = "lang string, phrase string, n long"
 
 
 class PhraseCounter:
@@ -61,7 +62,7 @@ class PhraseCounter:
         names = languages.dictionary
         language = languages.indices.to_numpy()[words.document]
         piece = np.searchsorted(np.flatnonzero(PIECE_END[data]), words.start) + words.document
-        hashes = words.hash ^ mix(np.array([hash_of(name) for name in names.to_pylist()], dtype=np.uint64))[language]
+        hashes = words.hash ^ language_hashes(names)[language]
         start = np.zeros(len(hashes), dtype=np.int16)
         texts = None
         for size in range(1, len(self.since) + 2):
@@ -71,31 +72,42 @@ class PhraseCounter:
                 known = self.since[size - 2][slots(hashes)].astype(np.int16)
                 start = np.maximum(known[:-1], known[1:])
                 start[start == NEVER] = NEVER << 4
-                hashes = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+                hashes = longer(hashes)
             at = np.flatnonzero(self.due(start) & (piece[: len(start)] == piece[size - 1 :]))
             if len(at):
                 texts = texts or BlockTexts(data, words.start, words.end)
                 first, counts = texts.distinct(language, len(names), at, size)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        names.take(pa.array(language[first])),
-                        texts.phrases(first, size),
-                        pa.array(np.full(len(first), size, dtype=np.int32)),
-                        pa.array(slots(hashes[first]).astype(np.int32)),
-                        pa.array(counts),
-                    ],
-                    names=["lang", "phrase", "size", "slot", "n"],
-                )
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(language[first])), texts.phrases(first, size), pa.array(counts)], names=["lang", "phrase", "n"])
 
 
-def hash_of(name: str) -> int:
-    return int.from_bytes(name.encode()[:64], "little") % ((1 << 61) - 1)
+def language_hashes(names: pa.Array) -> np.ndarray:
+    return mix(np.array([int.from_bytes(name.encode(), "little") % ((1 << 61) - 1) for name in names.to_pylist()], dtype=np.uint64))
+
+
+def longer(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases with one word more."""
+    return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def slots_of_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words and slot of each phrase (lang, phrase)."""
+    for batch in batches:
+        for low, high, data, offsets in text_blocks(batch["phrase"]):
+            languages = batch["lang"].slice(low, high - low).dictionary_encode()
+            words = find_words(data, offsets, SEPARATORS)
+            hashes = words.hash ^ language_hashes(languages.dictionary)[languages.indices.to_numpy()[words.document]]
+            found = np.zeros(high - low, dtype=np.int32)
+            for size in range(1, int(words.per_document.max()) + 1):
+                own = words.per_document == size
+                found[own] = slots(hashes[words.first[:-1][own]])
+                hashes = longer(hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(words.per_document.astype(np.int32)), pa.array(found)], names=["size", "slot"])
+
+
 class BlockTexts:
     """The words of a block, one after the other with a space after each."""
 
@@ -127,7 +139,7 @@ class BlockTexts:
 
 
 def count_phrases(documents: DataFrame, folder: str, least: int, most_words: int) -> DataFrame:
-    """Number of occurrences of phrases (lang, phrase, size), complete for those with ``least`` or more.
+    """Occurrences of phrases (lang, phrase, n), to be added up; complete for those with ``least`` or more.
 
     The counts are read from ``folder``, which must exist until they have been used.
     """
@@ -147,19 +159,27 @@ def count_phrases(documents: DataFrame, folder: str, least: int, most_words: int
                 for low, high, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
                     yield from counter.count(data, offsets, batch["lang"].slice(low, high - low).dictionary_encode())
 
-        texts.where(F.col("shard") == (step - 1) % SHARDS).select("lang", "text").mapInArrow(count, COUNTS).write.parquet(f"{folder}/counts/step={step}")
-        counts = spark.read.schema(COUNTS).parquet(f"{folder}/counts")
+        counted = texts.where(F.col("shard") == (step - 1) % SHARDS).select("lang", "text").mapInArrow(count, COUNTS)
+        # Phrases hold no tabs, so one string can stand for both, in half the room.
+        counted.groupBy(F.concat("phrase", F.lit("\t"), "lang").alias("key")).agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts/step={step}")
+        own = phrases_and_languages(spark.read.schema("key string, n long").parquet(f"{folder}/counts/step={step}").where(F.col("n") * SHARDS >= least))
+        shorter = own.where(F.size(F.split("phrase", " ")) < most_words).select("lang", "phrase")
         # At most as many rows as the tables have slots, whatever the size of the corpus.
-        often = counts.where(F.col("size") < most_words).groupBy("size", "slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("size", "slot").toArrow()
+        often = shorter.mapInArrow(slots_of_phrases, "size int, slot int").distinct().toArrow()
         sizes, places = often["size"].to_numpy(), often["slot"].to_numpy()
         for size, table in enumerate(since, 1):
-            own = places[sizes == size]
-            own = own[table[own] == NEVER]
-            table[own] = step
-            if len(own):
+            new = places[sizes == size]
+            new = new[table[new] == NEVER]
+            table[new] = step
+            if len(new):
                 last = step + SHARDS
         shared.unpersist()
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return spark.read.schema("key string, n long").parquet(f"{folder}/counts")
+
+
+def phrases_and_languages(counts: DataFrame) -> DataFrame:
+    phrase = F.substring_index("key", "\t", 1)
+    return counts.select(F.substr("key", F.length(phrase) + 2).alias("lang"), phrase.alias("phrase"), "n")
 
 
 def without_word(words: Column, first: bool) -> Column:
@@ -185,10 +205,9 @@ def find_collocations(documents: DataFrame, least: int = 10, most_words: int = 3
     """
     spark = documents.sparkSession
     with scratch_folder(spark, "phrases") as folder:
-        counted = count_phrases(documents, folder, least, most_words)
-        frequent = counted.where((F.col("n") >= least) | (F.col("size") == 1)).checkpoint()
-    totals = frequent.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    known = frequent.where(F.col("n") >= least)
+        counts = count_phrases(documents, folder, least, most_words)
+        known = phrases_and_languages(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)).withColumn("size", F.size(F.split("phrase", " "))).checkpoint()
+        totals = phrases_and_languages(counts.where(~F.substring_index("key", "\t", 1).contains(" "))).groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
     words = F.split("phrase", " ")
     candidates = known.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
 
