@@ -27,7 +27,7 @@ from starhouse.operators.windows import top_n_per_group
 from starhouse.sources.scratch import scratch_folder
 from starhouse.sources.tables import table_path
 
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 22
 NEVER = 255
 BLOCK_BYTES = 4 << 20
@@ -65,6 +65,9 @@ class PhraseCounter:
         hashes = words.hash ^ language_hashes(names)[language]
         start = np.zeros(len(hashes), dtype=np.int16)
         texts = None
+        if self.step <= SHARDS:
+            # The number of all words, under the phrase of no words.
+            yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(np.bincount(language, minlength=len(names)))], names=["lang", "phrase", "n"])
         for size in range(1, len(self.since) + 2):
             if size > 1:
                 if len(hashes) < 2:
@@ -139,9 +142,9 @@ class BlockTexts:
 
 
 def count_phrases(documents: DataFrame, folder: str, least: int, most_words: int) -> DataFrame:
-    """Occurrences of phrases (lang, phrase, n), to be added up; complete for those with ``least`` or more.
+    """Occurrences of phrases (key, n), to be added up; complete for those with ``least`` or more.
 
-    The counts are read from ``folder``, which must exist until they have been used.
+    The empty phrase has the number of all words of a language. The counts are read from ``folder``, which must exist until they have been used.
     """
     spark = documents.sparkSession
     dealt = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
@@ -163,7 +166,7 @@ def count_phrases(documents: DataFrame, folder: str, least: int, most_words: int
         # Phrases hold no tabs, so one string can stand for both, in half the room.
         counted.groupBy(F.concat("phrase", F.lit("\t"), "lang").alias("key")).agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts/step={step}")
         own = phrases_and_languages(spark.read.schema("key string, n long").parquet(f"{folder}/counts/step={step}").where(F.col("n") * SHARDS >= least))
-        shorter = own.where(F.size(F.split("phrase", " ")) < most_words).select("lang", "phrase")
+        shorter = own.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < most_words)).select("lang", "phrase")
         # At most as many rows as the tables have slots, whatever the size of the corpus.
         often = shorter.mapInArrow(slots_of_phrases, "size int, slot int").distinct().toArrow()
         sizes, places = often["size"].to_numpy(), often["slot"].to_numpy()
@@ -206,8 +209,9 @@ def find_collocations(documents: DataFrame, least: int = 10, most_words: int = 3
     spark = documents.sparkSession
     with scratch_folder(spark, "phrases") as folder:
         counts = count_phrases(documents, folder, least, most_words)
-        known = phrases_and_languages(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)).withColumn("size", F.size(F.split("phrase", " "))).checkpoint()
-        totals = phrases_and_languages(counts.where(~F.substring_index("key", "\t", 1).contains(" "))).groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
+        summed = phrases_and_languages(counts.groupBy("key").agg(F.sum("n").alias("n"))).where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+    totals = summed.where("phrase = ''").select("lang", "n")
+    known = summed.where("phrase <> ''").withColumn("size", F.size(F.split("phrase", " ")))
     words = F.split("phrase", " ")
     candidates = known.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
 
