@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     # Sortable by time, unique across concurrent writers.
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
@@ -43,11 +43,12 @@ class VersionedTable:
         return f"{self.root}/{self.name}"
 
     def version_path(self, version: str) -> str:
-        return f"{self.path}/data/{version}"
+        # Read from above, the folder's name is a column, by which the views choose a version.
+        return f"{self.path}/data/version={version}"
 
     def stage(self, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet visible version; return the version."""
-        version = _new_version()
+        version = new_version()
         df.write.mode("errorifexists").parquet(self.version_path(version))
         return version
 
@@ -80,6 +81,29 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
+class ReleaseLog:
+    """Commit log of a whole warehouse: each record says which version of every table belongs to it.
+
+    A record is one tiny file, so it is there or not. Readers take the newest one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, versions: str = "map<string,string>"):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{COMMITS}"
+        self.schema = f"release string, versions {versions}"
+
+    def append(self, versions: dict) -> None:
+        entry = self.spark.createDataFrame([(new_version(), versions)], self.schema)
+        entry.coalesce(1).write.mode("append").parquet(self.path)
+
+    def newest(self) -> dict | None:
+        try:
+            record = self.spark.read.schema(self.schema).parquet(self.path).orderBy(F.col("release").desc()).first()
+        except AnalysisException:
+            return None
+        return record and record["versions"]
+
+
 class TableSet:
     """Tables under ``root`` that depend on each other and become visible together.
 
@@ -90,32 +114,42 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str, names: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = ReleaseLog(spark, root)
         self.tables = {name: VersionedTable(spark, root, name) for name in names}
 
     def commit(self, versions: dict[str, str]) -> None:
         if set(versions) != set(self.tables):
             raise ValueError("a commit names a version of every table of the set")
-        entry = self.spark.createDataFrame([(_new_version(), versions)], "release string, versions map<string,string>")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        self.log.append(versions)
 
     def versions(self) -> dict[str, str]:
         """Version of every table in the newest commit."""
-        try:
-            newest = self.spark.read.parquet(f"{self.root}/{COMMITS}").orderBy(F.col("release").desc()).first()
-        except AnalysisException:
-            newest = None
+        newest = self.log.newest()
         if newest is None:
             raise LookupError(f"nothing has been committed under {self.root}")
-        return newest["versions"]
+        return newest
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[name].version_path(self.versions()[name]))
 
     def publish_views(self) -> None:
-        """Give the committed tables catalog names, which other sessions on the catalog can query."""
-        for name, version in self.versions().items():
-            path = self.tables[name].version_path(version)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        """Give the committed tables catalog names, which other sessions on the catalog can query.
+
+        A table may be named with its schema. All views look their version up in one more view,
+        named after the set's folder, and only that one changes from load to load. Replacing it is
+        one step, and Spark resolves it once in a query. So no query joins tables of two loads.
+        """
+        versions = self.versions()
+        release = f"{self.root.rsplit('/', 1)[-1]}_release"
+        columns = ", ".join(f"'{version}' AS `{name}`" for name, version in sorted(versions.items()))
+        for schema in sorted({name.split(".")[0] for name in versions if "." in name}):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW default.{release} AS SELECT {columns}")
+        for name, version in versions.items():
+            own = ", ".join(f"t.`{c}`" for c in self.spark.read.parquet(self.tables[name].version_path(version)).columns)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {name} AS SELECT {own} FROM default.{release} r JOIN parquet.`{self.tables[name].path}/data` t ON t.version = r.`{name}`"
+            )
 
 
 def full_refresh(df: DataFrame, root: str, name: str) -> VersionedTable:
