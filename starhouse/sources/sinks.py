@@ -74,8 +74,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, version: str | None = None) -> DataFrame:
+        """The current contents, or those of an earlier version."""
+        version = version or self.current_version()
         if version is None:
             raise LookupError(f"table {self.name} has no committed contents under {self.root}")
         return self.spark.read.parquet(self.version_path(version))
