@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +56,14 @@ def order_propensity(sales: DataFrame, customers: DataFrame, cutoff: date = CUTO
     assembler = VectorAssembler(inputCols=MEASURES, outputCol="features")
     examples = assembler.transform(reduce(DataFrame.unionByName, quarters)).select("features", "label").checkpoint()
     share = examples.agg(F.avg("label")).first()[0]
-    scored = assembler.transform(buyers_before(days, F.lit(cutoff)))
+    scored = buyers_before(days, F.lit(cutoff))
     if share is None or share in (0.0, 1.0):
         scored = scored.withColumn("propensity", F.lit(0.5 if share is None else share))
     else:
         model = LogisticRegression(regParam=1e-4).fit(examples)
-        scored = model.transform(scored).withColumn("propensity", vector_to_array("probability")[1])
+        # A handful of numbers, so the scores are plain column arithmetic.
+        logit = sum((float(weight) * F.col(name) for weight, name in zip(model.coefficients, MEASURES, strict=True)), F.lit(float(model.intercept)))
+        scored = scored.withColumn("propensity", 1 / (1 + F.exp(-logit)))
     past = known.groupBy("customer_id").agg(F.count_distinct("sls_ord_num").alias("past_orders"), F.max("day").alias("last_order_date"))
     return past.join(scored.select("customer_id", "propensity"), "customer_id")
 
