@@ -35,15 +35,20 @@ def _checksum(links: DataFrame) -> tuple[int, str]:
     return row["n"], str(row["h"])
 
 
+def _shuffled_anew(smallest: DataFrame) -> DataFrame:
+    """The same rows under a computed key. Spark splits a hot key only in a join of two fresh shuffles."""
+    return smallest.withColumn("u", F.col("u").bitwiseXOR(F.lit(0)))
+
+
 def _towards_larger(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node next to it, or to the node itself."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(_shuffled_anew(smallest), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _towards_smaller(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = links.join(_shuffled_anew(smallest), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()

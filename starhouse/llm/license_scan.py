@@ -22,6 +22,8 @@ from starhouse.sources.tables import table_path
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 BANDS = 10
+CHUNK_SHINGLES = 1024
+"""Longer texts are worked through in stretches of this length, so that windows never fill the memory."""
 
 NOTICES = [
     ("MIT", "Released under the MIT License"),
@@ -94,21 +96,31 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
 
     likely = documents.where(F.arrays_overlap(shingles(F.col("text")), F.array(*map(F.lit, values))))
     hashed = likely.select(F.col("doc_id").cast("long"), shingles(F.col("text")).alias("hashes"))
-    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(values), i)), lambda i: i.isNotNull())
-    placed = hashed.select("doc_id", "hashes", places.alias("places"))
+    widest = sizes[-1]
+    core, margin = max(CHUNK_SHINGLES, widest), 2 * widest
 
-    def windows_around(place: Column, size: int, back: int) -> Column:
-        """A window that may hold this shingle, and the text around it, where the notice may begin or end."""
+    def chunk(i: Column) -> Column:
+        """Shingles around the i-th stretch of the text, with all that windows there may reach."""
+        start = F.greatest(i * core - margin, F.lit(0))
+        return F.struct((i * core - start).alias("skipped"), F.slice("hashes", (start + 1).cast("int"), core + 2 * margin).alias("hashes"))
+
+    chunks = hashed.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.size("hashes") - 1) / core).cast("int")), chunk)).alias("c")).select("doc_id", "c.*")
+    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(values) & (i >= F.col("skipped")) & (i < F.col("skipped") + core), i)), lambda i: i.isNotNull())
+
+    def starts(place: Column, size: int) -> list[Column]:
+        """Where the windows of this size begin that may hold the shingle at ``place``, after their size."""
         step = max(size // 2, 1)
-        start = (F.floor(place / step) - back) * step + 1
-        return F.struct(
-            F.lit(size).alias("window"),
-            F.slice("hashes", F.greatest(start, F.lit(1)).cast("int"), size).alias("shingles"),
-            F.slice("hashes", F.greatest(start - size, F.lit(1)).cast("int"), 3 * size).alias("region"),
-        )
-
-    around = F.flatten(F.transform("places", lambda i: F.array(*(windows_around(i, size, back) for size in sizes for back in range(min(size, 2))))))
-    windows = placed.select("doc_id", F.explode(around).alias("w")).select("doc_id", "w.window", "w.region", F.posexplode(minima(F.col("w.shingles"))).alias("band", "low"))
+        return [F.lit(size << 32) + F.greatest((F.floor(place / step) - back) * step, F.lit(0)) for back in range(min(size, 2))]
+
+    def window(start: Column) -> Column:
+        """A window, and the text around it, where the notice may begin or end."""
+        size, first = F.shiftright(start, 32).cast("int"), start.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int") + 1
+        return F.struct(size.alias("window"), F.slice("hashes", first, size).alias("shingles"), F.slice("hashes", F.greatest(first - size, F.lit(1)), 3 * size).alias("region"))
+
+    # Neighbouring places share windows.
+    once = F.array_distinct(F.flatten(F.transform("places", lambda i: F.array(*(start for size in sizes for start in starts(i, size))))))
+    placed = chunks.withColumn("places", places).where(F.size("places") > 0)
+    windows = placed.select("doc_id", F.explode(F.transform(once, window)).alias("w")).select("doc_id", "w.window", "w.region", F.posexplode(minima(F.col("w.shingles"))).alias("band", "low"))
     keys = templates.select("license", "held", "numbered", "window", F.posexplode(minima(F.col("held"))).alias("band", "low"))
     found = windows.join(F.broadcast(keys), ["window", "band", "low"])
     containment = F.size(F.array_intersect("held", "region")) / F.size("held")

@@ -72,6 +72,15 @@ def in_repeated_window(words: Words) -> np.ndarray:
     return covered
 
 
+def within_documents(features: np.ndarray, first: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out the n-grams that reach over a document's end by up to ``reach`` places."""
+    inside = np.ones(first[-1], dtype=bool)
+    for back in range(1, reach + 1):
+        last = first[1:] - back
+        inside[last[last >= first[:-1]]] = False
+    return features[inside[: len(features)]], np.append(0, np.cumsum(np.maximum(np.diff(first) - reach, 0)))
+
+
 def feature_kinds(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hashed features by kind, as (feature numbers in text order, first feature of each document)."""
     shift = np.uint64(64 - FEATURE_BITS)
@@ -83,7 +92,7 @@ def feature_kinds(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[t
         grams = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)).astype(np.int32)
     else:
         grams = single[:0]
-    return [(single, words.first), (pairs, np.minimum(words.first, len(pairs))), (grams, np.minimum(offsets, len(grams)))]
+    return [(single, words.first), within_documents(pairs, words.first, 1), within_documents(grams, offsets, 3)]
 
 
 @dataclass

@@ -163,9 +163,12 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     ensure_checkpoint_dir(documents.sparkSession)
     # Two numbers a document, written once so that texts are hashed once.
     found = fingerprints(documents, shingle_words).checkpoint()
-    nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    components = connected_components(near_links(nodes.where("node is not null")))
-    groups = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    components = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint")))
+    grouped = nodes.join(components, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")).checkpoint()
+    # A computed key, so that Spark can split a group of very many fingerprints.
+    named = grouped.groupBy("group").agg(F.min("first").alias("component_id")).select(F.col("group").bitwiseXOR(F.lit(0)).alias("group"), "component_id")
+    groups = grouped.join(named, "group").select("fingerprint", "component_id")
     return found.join(groups, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

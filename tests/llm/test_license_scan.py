@@ -52,3 +52,10 @@ def test_nothing_to_scan_and_repeated_rows(spark):
     assert scan_licenses(spark.createDataFrame([], schema)).count() == 0
     assert scan_licenses(spark.createDataFrame([row], schema), notices=[("X", "words that stand nowhere in it")]).count() == 0
     assert [tuple(r) for r in scan_licenses(spark.createDataFrame([row, row, (None, row[1])], schema)).orderBy("doc_id").collect()] == [(None, "MIT", 1.0), (1, "MIT", 1.0)]
+
+
+def test_very_long_text_of_one_notice(spark):
+    # Made-up text: one notice again and again, and another one far behind.
+    text = "Released under the MIT License.\n" * 100_000 + "Licensed under the Apache License, Version 2.0"
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {(r["license"], r["containment"]) for r in found} == {("MIT", 1.0), ("Apache-2.0", 1.0)}

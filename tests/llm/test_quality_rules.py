@@ -1,9 +1,12 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from starhouse.llm.quality_rules import judge_documents
+from starhouse.llm.quality_rules import fit_classifier, judge_block, judge_documents
+from starhouse.llm.text_arrays import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -81,3 +84,14 @@ def test_repeated_rows_extra_columns_and_null_ids(spark, labelled):
 def test_result_types(spark, labelled):
     kinds = dict(judge_documents(*labelled).dtypes)
     assert kinds["n_words"] == "bigint" and kinds["kept"] == "boolean"
+
+
+def test_neighbours_change_no_score():
+    texts = [t or "" for t in TEXTS] + [(GOOD if i % 3 else BAD).format(i) for i in range(60)]
+    labels = np.array([i % 3 > 0 for i in range(60)], dtype=np.float32)
+    model = fit_classifier(pa.array(texts[-60:]), labels, 0.6)
+
+    def scores(own):
+        return [s for _, _, data, offsets in text_blocks(pa.array(own)) for s in judge_block(model, data, offsets)["quality_score"].tolist()]
+
+    assert scores(texts) == pytest.approx([scores([text])[0] for text in texts], abs=1e-9)

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from xxhash import xxh64_intdigest
 
+from starhouse.llm import simhash
 from starhouse.llm.components import connected_components
 from starhouse.llm.simhash import drop_near_duplicates, fuzzy_keys, group_near_duplicates, near_links
 
@@ -87,3 +88,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: 0b1 and 0b1111111 are near only to the one between them, which has no id.
+    rows = spark.createDataFrame([(8, 0b1), (None, 0b1111), (5, 0b1111111), (3, 0xFF << 40), (None, 0xFFFF << 30)], "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda documents, shingle_words: documents)
+    got = {(r["doc_id"], r["component_id"]) for r in group_near_duplicates(rows).collect()}
+    assert got == {(8, 5), (None, 5), (5, 5), (3, 3), (None, None)}
