@@ -3,8 +3,9 @@
 Documents are cut into passages of twenty words, every five words, and for items of at most ten words
 into passages of half that length, so that no item drowns in other words. Passages are TF-IDF vectors over
 hashed words, with document frequencies counted over all documents. A randomised singular value
-decomposition of a sample of passages and of the benchmark gives a small, whitened latent space;
-its matrix products run distributed, only the thin factors meet on Spark's driver. Every passage
+decomposition of all passages and of the benchmark gives a small, whitened latent space. For that,
+the tasks add every passage with a random sign to one of a few rows; these random mixtures span
+nearly the same space as the passages, and only they meet on Spark's driver. Every passage
 is projected, and those with a high cosine to part of a benchmark item are candidates. A candidate
 counts as a leak if the longest common subsequence of item and document, word by word, covers
 nearly the whole item, or most of it together with the item's answer, as in a paraphrase.
@@ -16,14 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, Words, find_words, mix, text_blocks
-from starhouse.session import ensure_checkpoint_dir
+from starhouse.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, Words, find_words, text_blocks
 from starhouse.sources.tables import table_path
 
 STEP_WORDS = 5
@@ -43,8 +45,12 @@ MOSTLY = 0.65
 ANSWER_WORDS = 5
 """The answer of an item is its last words, as many as this."""
 ANSWER_SHARE = 0.6
-SAMPLE_DOCUMENTS = 1000
-"""Documents whose passages fit the latent space; all documents are projected into it."""
+MIXTURES = 2 * RANK
+"""Random mixtures of all passages that stand for them when the latent space is fitted."""
+STRETCH_WORDS = 512
+"""Candidates for the same item that begin in one such stretch of a text are first looked at together."""
+ITEMS_TOGETHER = 512
+"""Items whose words are counted in all passages at once."""
 ITEMS_AT_ONCE = 20_000
 
 SCHEMA = "doc_id long, item_id long, coverage double"
@@ -64,10 +70,10 @@ def passage_sums(words: Words, table: np.ndarray, size: int = PASSAGE_WORDS) ->
     first_step = np.append(0, np.cumsum(steps))
     slots = np.full(first_step[-1] * STEP_WORDS, len(table) - 1, dtype=np.int64)
     slots[np.arange(len(words.hash)) + np.repeat(first_step[:-1] * STEP_WORDS - words.first[:-1], counts)] = terms_of(words)
-    sums = np.empty((first_step[-1], table.shape[1]), dtype=np.float32)
+    sums = np.empty((first_step[-1], table.shape[1]), dtype=table.dtype)
     for low in range(0, len(sums), 2048):
         part = table[slots[low * STEP_WORDS : (low + 2048) * STEP_WORDS]]
-        part.reshape(-1, STEP_WORDS, table.shape[1]).sum(axis=1, out=sums[low : low + 2048])
+        part.reshape(-1, STEP_WORDS, table.shape[1]).sum(axis=1, dtype=table.dtype, out=sums[low : low + 2048])
     document = np.repeat(np.arange(len(counts)), steps)
     place = np.arange(len(sums)) - first_step[document]
     passages = sums
@@ -109,11 +115,38 @@ class Items:
         return np.array([table[t].sum(axis=0) for t in self.part_terms], dtype=np.float32).reshape(len(self.part_terms), table.shape[1])
 
 
-def inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hashed term, over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = np.zeros(1 << TERM_BITS, dtype=np.int64), 0
+@dataclass
+class Corpus:
+    """What the latent space needs to know of all documents: its size does not grow with them."""
+
+    idf: np.ndarray
+    mixtures: np.ndarray
+    passages: int
+
+
+def mix_passages(mixtures: np.ndarray, words: Words, random: np.random.Generator) -> int:
+    """Add the term counts of each passage, with a random sign, to a random row; return the number of passages."""
+    steps = -(-words.per_document // STEP_WORDS)
+    last = np.maximum(steps - PASSAGE_WORDS // STEP_WORDS, 0)
+    document, terms = words.document, terms_of(words)
+    step = (np.arange(len(terms)) - words.first[document]) // STEP_WORDS
+    first_step = np.append(0, np.cumsum(steps))[document]
+    drawn = random.integers(0, 2 * len(mixtures), steps.sum())
+    cells = mixtures.reshape(-1)
+    for back in range(PASSAGE_WORDS // STEP_WORDS):
+        inside = np.flatnonzero((step >= back) & (step - back <= last[document]))
+        row = drawn[(first_step + step)[inside] - back]
+        np.add.at(cells, (row >> 1) * mixtures.shape[1] + terms[inside], (2 * (row & 1) - 1).astype(cells.dtype))
+    return int((last + 1)[steps > 0].sum())
+
+
+def summarize_corpus(documents: DataFrame) -> Corpus:
+    """Inverse document frequency of every hashed term, and mixtures of all passages, in one pass over all documents."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n, passages = np.zeros(1 << TERM_BITS, dtype=np.int64), 0, 0
+        mixtures = np.zeros((MIXTURES, 1 << TERM_BITS), dtype=np.int32)
+        random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"]):
                 words = find_words(LOWER[data], offsets, NOT_ALPHANUMERIC)
@@ -125,63 +158,48 @@ def inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
                     both[document[own] - low, terms[own]] = True
                     found += both.sum(axis=0)
                 n += len(offsets) - 1
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_pydict({"term": np.append(used, -1), "n": np.append(found[used], n)})
-
-    # One row for each hashed term at most, whatever the size of the corpus.
-    rows = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    known = dict(zip(rows["term"].to_pylist(), rows["n"].to_pylist(), strict=True))
-    total = known.pop(-1, 0)
-    idf = np.full(1 << TERM_BITS, np.log(total + 1))
-    idf[list(known)] -= np.log(np.array(list(known.values())) + 1)
+                passages += mix_passages(mixtures, words, random)
+        if n:
+            counts = np.append(found, [n, passages])
+            yield pa.RecordBatch.from_pydict({"row": np.arange(-1, MIXTURES, dtype=np.int32), "sums": [counts.tobytes(), *(own.astype(np.int64).tobytes() for own in mixtures)]})
+
+    def add(tables: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(own.as_buffer(), dtype=np.int64) for own in tables["sums"])
+        return pa.table({"row": tables["row"][:1], "sums": [total.tobytes()]})
+
+    # Few tasks for each core, since every task gives all mixtures.
+    tasks = 3 * documents.sparkSession.sparkContext.defaultParallelism
+    partial = documents.select("text").coalesce(tasks).mapInArrow(summarize, "row int, sums binary")
+    counts, mixtures = np.zeros((1 << TERM_BITS) + 2, dtype=np.int64), np.zeros((MIXTURES, 1 << TERM_BITS), dtype=np.float32)
+    for own in partial.groupBy("row").applyInArrow(add, "row int, sums binary").toLocalIterator():
+        sums = np.frombuffer(own["sums"], dtype=np.int64)
+        if own["row"] < 0:
+            counts = sums
+        else:
+            mixtures[own["row"]] = sums
     # Words of every document keep a little weight, so that a tiny corpus works too.
-    return np.maximum(idf, 0.01).astype(np.float32)
+    idf = np.maximum(np.log(counts[-2] + 1) - np.log(counts[:-2] + 1), 0.01).astype(np.float32)
+    return Corpus(idf, mixtures, int(counts[-1]))
 
 
-def latent_space(documents: DataFrame, items: Items, idf: np.ndarray, rounds: int = 2) -> np.ndarray:
+def latent_space(corpus: Corpus, items: Items, rounds: int = 2) -> np.ndarray:
     """Whitened latent coordinates of every hashed term, weighted by its idf; the last row is zero.
 
-    The benchmark's parts weigh as much as the sampled passages, so the space can tell them apart.
+    The benchmark's parts weigh as much as all passages, so the space can tell them apart.
     """
-    chosen = documents.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    ensure_checkpoint_dir(documents.sparkSession)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text").repartition(3).checkpoint()
-    context = documents.sparkSession.sparkContext
+    idf = corpus.idf
 
     def product(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(A'A) times ``factor`` and the factor's Gram matrix under A, for the passages A."""
+        """(A'A) times ``factor`` and the factor's Gram matrix under A, for the passages and parts A."""
         table = np.vstack([factor * idf[:, None], np.zeros((1, factor.shape[1]))]).astype(np.float32)
-        shared = context.broadcast(table)
-
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = shared.value
-            back, gram, n = np.zeros_like(table), np.zeros((table.shape[1],) * 2), 0
-            for batch in batches:
-                for _, _, data, offsets in text_blocks(batch["text"]):
-                    words = find_words(LOWER[data], offsets, NOT_ALPHANUMERIC)
-                    sums, _, first = passage_sums(words, table)
-                    ends = np.minimum(first + PASSAGE_WORDS, words.first[1:][words.document[first]])
-                    sizes = ends - first
-                    rows = np.repeat(np.arange(len(first)), sizes)
-                    add_rows(back, terms_of(words)[np.arange(len(rows)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)], sums, rows)
-                    gram += sums.T @ sums
-                    n += len(sums)
-            yield pa.RecordBatch.from_pydict({"back": [back[:-1].tobytes()], "gram": [gram.tobytes()], "n": [n]})
-
-        # One thin factor after the other, so that the driver never holds all of them.
-        back, gram, rows = np.zeros(factor.shape, dtype=np.float32), np.zeros((factor.shape[1],) * 2), 0
-        for own in sample.mapInArrow(part, "back binary, gram binary, n long").toLocalIterator():
-            back += np.frombuffer(own["back"], dtype=np.float32).reshape(factor.shape)
-            gram += np.frombuffer(own["gram"]).reshape(gram.shape)
-            rows += own["n"]
-        shared.destroy()
+        mixed = corpus.mixtures @ table[:-1]
         own = items.part_sums(table)
-        weight = rows / max(len(own), 1) + 1
+        weight = corpus.passages / max(len(own), 1) + 1
         from_items = np.zeros_like(table)
         if len(own):
             sizes = [len(t) for t in items.part_terms]
             add_rows(from_items, np.concatenate(items.part_terms), own, np.repeat(np.arange(len(own)), sizes))
-        return (back + weight * from_items[:-1]) * idf[:, None], gram + weight * (own.T @ own)
+        return (corpus.mixtures.T @ mixed + weight * from_items[:-1]) * idf[:, None], mixed.T @ mixed + weight * (own.T @ own)
 
     factor = np.random.default_rng(5).standard_normal((len(idf), RANK + 10))
     for _ in range(rounds):
@@ -222,53 +240,66 @@ class Searcher:
         parts = items.part_sums(space)
         self.parts = parts / np.maximum(np.linalg.norm(parts, axis=1), 1e-9)[:, None]
         self.sizes = np.array([len(words) for words in items.words], dtype=np.int64)
-        short = self.sizes[items.part_item] <= PASSAGE_WORDS // 2
-        self.kinds = [(size, np.flatnonzero(own)) for size, own in ((PASSAGE_WORDS, ~short), (PASSAGE_WORDS // 2, short)) if own.any()]
-        self.item_keys, self.term_keys = self.keys(len(items.words), 1), self.keys(1 << TERM_BITS, 2)
-        self.held = np.zeros(1 << 22, dtype=bool)
-        for item, terms in zip(items.part_item, items.part_terms, strict=True):
-            self.held[self.item_keys[item] ^ self.term_keys[terms]] = True
         self.places: dict[int, dict[int, int]] = {}
-
-    @staticmethod
-    def keys(n: int, kind: int) -> np.ndarray:
-        """Random numbers; an item's and a term's, combined, are the pair's place in ``held``."""
-        return (mix(np.arange(n, dtype=np.uint64) + np.uint64(kind << 32)) >> np.uint64(42)).astype(np.int32)
+        short = self.sizes[items.part_item] <= PASSAGE_WORDS // 2
+        self.groups = []
+        for low in range(0, len(items.words), ITEMS_TOGETHER):
+            within = (items.part_item >= low) & (items.part_item < low + ITEMS_TOGETHER)
+            for size, own in ((PASSAGE_WORDS, within & ~short), (PASSAGE_WORDS // 2, within & short)):
+                if own.any():
+                    self.groups.append((size, low, np.flatnonzero(own)))
+
+    def terms_held(self, low: int, own: np.ndarray) -> np.ndarray:
+        """For every term, which of the items from ``low`` on hold it, as ones and zeros."""
+        held = np.zeros(((1 << TERM_BITS) + 1, min(ITEMS_TOGETHER, len(self.sizes) - low)), dtype=np.uint8)
+        for part in own:
+            held[self.items.part_terms[part], self.items.part_item[part] - low] = 1
+        return held
 
     def candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """(document, item, first word) of the passages that may hold part of an item."""
         found: set[tuple[int, int, int]] = set()
         if not len(words.hash):
             return found
-        terms = np.append(self.term_keys[terms_of(words)], np.zeros(PASSAGE_WORDS, dtype=np.int32))
-        for length, own in self.kinds:
+        projected = {}
+        for length, lowest, own in self.groups:
+            if length not in projected:
+                sums, document, first = passage_sums(words, self.space, length)
+                sums /= np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+                projected[length] = sums, document, first, np.minimum(words.first[1:][document] - first, length)
+            sums, document, first, size = projected[length]
+            shared = passage_sums(words, self.terms_held(lowest, own), length)[0]
             parts, part_item = self.parts[own], self.items.part_item[own]
-            sums, document, first = passage_sums(words, self.space, length)
-            sums /= np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-            end = words.first[1:][document]
-            at_once = max(1, (1 << 22) // len(parts))
+            at_once = max(1, (1 << 19) // len(parts))
             for low in range(0, len(sums), at_once):
-                near = np.flatnonzero((sums[low : low + at_once] @ parts.T >= LEAST_COSINE).ravel())
-                passage, item = near // len(parts) + low, part_item[near % len(parts)]
-                shared, start, keys = np.zeros(len(near), dtype=np.int8), first[passage], self.item_keys[item]
-                size = np.minimum(end[passage] - start, length)
-                for k in range(length):
-                    shared += self.held[keys ^ terms[start + k]] & (k < size)
-                likely = shared >= LEAST_SHARED * np.minimum(size, self.sizes[item])
-                found.update(zip(document[passage[likely]].tolist(), item[likely].tolist(), first[passage[likely]].tolist(), strict=True))
+                near = np.flatnonzero(sums[low : low + at_once] @ parts.T >= LEAST_COSINE)
+                passage = near // len(parts)
+                item = part_item.take(near - passage * len(parts))
+                passage += low
+                likely = shared[passage, item - lowest] >= LEAST_SHARED * np.minimum(size.take(passage), self.sizes.take(item))
+                passage, item = passage[likely], item[likely]
+                found.update(zip(document[passage].tolist(), item.tolist(), first[passage].tolist(), strict=True))
         return found
 
-    def coverage(self, item: int, region: list[int]) -> float:
-        """Share of the item that the region holds in order, or 0 if that makes no leak."""
-        words = self.items.words[item]
+    def places_of(self, item: int) -> dict[int, int]:
+        """For each word of the item, a bit for each of its positions."""
         places = self.places.get(item)
         if places is None:
             places = self.places[item] = {}
-            for i, word in enumerate(words):
+            for i, word in enumerate(self.items.words[item]):
                 places[word] = places.get(word, 0) | 1 << i
-        region = [word for word in region if word in places]
-        if len(region) < MOSTLY * len(words):
+        return places
+
+    def may_hold(self, item: int, region: list[int]) -> bool:
+        """Whether enough of the item's words stand in the region, in any order."""
+        places = self.places_of(item)
+        return sum(places[word].bit_count() for word in places.keys() & region) >= MOSTLY * len(self.items.words[item])
+
+    def coverage(self, item: int, region: list[int]) -> float:
+        """Share of the item that the region holds in order, or 0 if that makes no leak."""
+        if not self.may_hold(item, region):
             return 0.0
+        words, places = self.items.words[item], self.places_of(item)
         share = common_subsequence(places, len(words), region) / len(words)
         if share >= NEARLY_WHOLE:
             return share
@@ -280,15 +311,20 @@ class Searcher:
     def search(self, words: Words) -> dict[tuple[int, int], float]:
         """Best coverage by (document, item)."""
         found: dict[tuple[int, int], float] = {}
-        for document, item, first in sorted(self.candidates(words)):
-            if found.get((document, item), 0.0) >= 1:
-                continue
+        stretches = groupby(sorted(self.candidates(words)), lambda own: (own[0], own[1], own[2] // STRETCH_WORDS))
+        for (document, item, _), candidates in stretches:
+            starts = [first for _, _, first in candidates]
             size = len(self.items.words[item])
-            low, high = int(words.first[document]), int(words.first[document + 1])
-            region = words.hash[max(low, first - size) : min(high, first + PASSAGE_WORDS + size)].tolist()
-            share = self.coverage(item, region)
-            if share > found.get((document, item), 0.0):
-                found[document, item] = share
+            begin = max(int(words.first[document]), starts[0] - size)
+            stretch = words.hash[begin : min(int(words.first[document + 1]), starts[-1] + PASSAGE_WORDS + size)].tolist()
+            if not self.may_hold(item, stretch):
+                continue
+            for first in starts:
+                if found.get((document, item), 0.0) >= 1:
+                    break
+                share = self.coverage(item, stretch[max(first - size - begin, 0) : first + PASSAGE_WORDS + size - begin])
+                if share > found.get((document, item), 0.0):
+                    found[document, item] = share
         return found
 
 
@@ -296,11 +332,11 @@ def searchers(documents: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Item
     """For each block of the benchmark's items: the items and the latent space to compare them in."""
     queries = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = -(-queries.count() // ITEMS_AT_ONCE)
-    idf = inverse_document_frequencies(documents) if blocks else None
+    corpus = summarize_corpus(documents) if blocks else None
     for block in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
         items = Items.of(own["item_id"].to_pylist(), own["text"].combine_chunks() if len(own) else pa.array([], pa.string()))
-        yield items, latent_space(documents, items, idf)
+        yield items, latent_space(corpus, items)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

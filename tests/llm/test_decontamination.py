@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from starhouse.llm.decontamination import common_subsequence, find_leaks
+from starhouse.llm.decontamination import common_subsequence, find_leaks, summarize_corpus
 
 R = random.Random(21)
 COMMON = ["the", "of", "and", "a", "to", "in"]
@@ -84,6 +85,16 @@ def test_paraphrases_are_found_wherever_they_begin(spark):
     assert {p for p in pairs if p[1] in longer} == {p for p in planted if p[1] in longer}
 
 
+def test_the_latent_space_is_fitted_on_the_passages_of_all_documents(spark):
+    texts = [prose(n) for n in R.choices(range(1, 60), k=3000)]
+    corpus = summarize_corpus(spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string").repartition(5))
+    passages = [t.split()[low : low + 20] for t in texts for low in range(0, max(-(-len(t.split()) // 5) - 4, 0) * 5 + 1, 5)]
+    assert corpus.passages == len(passages)
+    # Random signs cancel out between passages, so the squares keep their sum.
+    squares = sum(p.count(word) ** 2 for p in passages for word in set(p))
+    assert np.square(corpus.mixtures).sum() == pytest.approx(squares, rel=0.1)
+
+
 def test_empty_tables(spark):
     some, none = spark.createDataFrame([(1, prose(40))], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(some, none).count() == 0
