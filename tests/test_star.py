@@ -200,3 +200,14 @@ def test_surrogate_keys_are_gap_free(spark, sf01):
     for df, key in [(star.dim_customers, "customer_key"), (star.dim_products, "product_key")]:
         keys = sorted(r[0] for r in df.select(key).collect())
         assert keys == list(range(1, len(keys) + 1))
+
+
+def test_flat_sales_meet_their_products_before_their_customers(spark):
+    """Sales lie side by side by product when the second join moves them, so repeated attributes take little room."""
+    sales = spark.createDataFrame([], "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    customers = spark.createDataFrame([], "customer_key long, customer_id int, customer_number string, country string, gender string, marital_status string, birthdate date")
+    products = spark.createDataFrame([], "product_key long, product_number string, product_name string, category string, subcategory string, product_line string")
+    plan = G.build_sales_flat(sales, customers, products)._jdf.queryExecution().analyzed().toString()
+    moved = plan.split("Join LeftOuter")[1].splitlines()[1]
+    assert "_p_product_name" in moved
+    assert "_c_country" not in moved
