@@ -240,12 +240,12 @@ def build_monthly_sales_by_category(flat: DataFrame) -> DataFrame:
 
 
 def build_top_products_by_revenue(flat: DataFrame, n: int = 10) -> DataFrame:
+    # The key determines number and name. As group columns they leave only sums to keep, which
+    # takes a row for each product in memory; keeping a string of each group would sort all sales.
     per_product = (
         flat.filter(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy(F.year("order_date").alias("order_year"), "category", "product_key")
+        .groupBy(F.year("order_date").alias("order_year"), "category", "product_key", "product_number", "product_name")
         .agg(
-            F.first("product_number").alias("product_number"),
-            F.first("product_name").alias("product_name"),
             _sum0("sales").alias("revenue"),
             _sum0("quantity").alias("quantity"),
         )

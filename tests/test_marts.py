@@ -1,5 +1,7 @@
 """Reports over the star against DuckDB statements of the same definitions."""
 
+from datetime import date
+
 import pytest
 
 from starhouse.plans import marts as M
@@ -49,3 +51,13 @@ def test_rfm_scores_stay_in_range(spark, sf001):
 def test_cohort_month_zero_retains_everyone(spark, sf001):
     rows = M.customer_cohort_retention(spark, sf001).filter("months_since = 0").collect()
     assert rows and all(r.retention == 1.0 for r in rows)
+
+
+def test_top_products_add_up_sales_without_sorting_them(spark):
+    flat = spark.createDataFrame(
+        [(1, "P1", "One", "Bikes", date(2024, 1, 1), 5, 1), (1, "P1", "One", "Bikes", date(2024, 2, 1), 7, 2), (2, "P2", None, "Bikes", date(2024, 3, 1), 9, 1)],
+        "product_key long, product_number string, product_name string, category string, order_date date, sales int, quantity int",
+    )
+    top = M.build_top_products_by_revenue(flat)
+    assert [(r["product_number"], r["product_name"], r["revenue"], r["quantity"]) for r in top.orderBy("sales_rank").collect()] == [("P1", "One", 12, 3), ("P2", None, 9, 1)]
+    assert "SortAggregate" not in top._jdf.queryExecution().executedPlan().toString()
