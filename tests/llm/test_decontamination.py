@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from starhouse.llm.decontamination import common_subsequence, find_leaks, summarize_corpus
+from starhouse.llm.decontamination import common_subsequence, find_leaks, searchers, summarize_corpus, terms_of
+from starhouse.llm.text_arrays import NOT_ALPHANUMERIC, find_words
 
 R = random.Random(21)
 COMMON = ["the", "of", "and", "a", "to", "in"]
@@ -95,6 +96,15 @@ def test_the_latent_space_is_fitted_on_the_passages_of_all_documents(spark):
     assert np.square(corpus.mixtures).sum() == pytest.approx(squares, rel=0.1)
 
 
+def test_words_of_every_document_have_a_place_in_the_latent_space(spark):
+    rare = [f"rareword{i}" for i in range(3000)]
+    documents = spark.createDataFrame([(i, f"the {word} of the {R.choice(RARE)}") for i, word in enumerate(rare)], "doc_id long, text string")
+    [(_, space)] = searchers(documents, spark.createDataFrame([(1, prose(30))], "item_id long, text string"))
+    data = np.frombuffer(" ".join(rare).encode(), dtype=np.uint8)
+    terms = terms_of(find_words(data, np.array([0, len(data)]), NOT_ALPHANUMERIC))
+    assert np.any(space[terms] != 0, axis=1).mean() > 0.99
+
+
 def test_empty_tables(spark):
     some, none = spark.createDataFrame([(1, prose(40))], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(some, none).count() == 0
