@@ -155,3 +155,15 @@ def test_export_replaces_earlier_export(spark, odd):
     assert back.exceptAll(want.select(back.columns)).count() == 0
     assert want.select(back.columns).exceptAll(back).count() == 0
     assert back.filter("order_year IS NULL").count() == fact.filter("order_date IS NULL").count()
+
+
+def test_sales_are_looked_up_once_for_all_stored_tables(spark, odd, tmp_path, monkeypatch):
+    looked_up, lookup = [], G.lookup_key
+    monkeypatch.setattr(G, "lookup_key", lambda *args, **options: looked_up.append(args[2]) or lookup(*args, **options))
+    silver = G.silver_frames(spark, odd)
+    jobs.build_gold(spark, silver, str(tmp_path))
+    assert sorted(looked_up) == ["sls_cust_id", "sls_prd_key"]
+    stored = jobs.gold_set(spark, str(tmp_path))
+    flat = stored.read("sales_flat")
+    assert Counter(map(tuple, stored.read("fact_sales").collect())) == Counter(map(tuple, flat.select(*G.FACT_COLUMNS).collect()))
+    assert Counter(map(tuple, stored.read("sales_summary").collect())) == Counter(map(tuple, G.summarize_sales(flat).collect()))
