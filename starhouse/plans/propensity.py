@@ -44,9 +44,11 @@ def order_propensity(sales: DataFrame, customers: DataFrame, cutoff: date = CUTO
     spark = sales.sparkSession
     ensure_checkpoint_dir(spark)
     lines = sales.where(F.col("sls_order_dt") < F.lit(cutoff)).select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"), "sls_ord_num")
-    known = lines.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id", "left_semi")
+    # Orders are counted before customers are looked up: the join brings all rows of a customer into one
+    # task, and a reseller may have a large share of all orders, but never more days than there are.
+    by_day = lines.groupBy("customer_id", "day").agg(F.count_distinct("sls_ord_num").alias("orders"))
     # The measures and labels of all quarters come from this table, which has a row for each customer and order day.
-    days = known.groupBy("customer_id", "day").agg(F.count_distinct("sls_ord_num").alias("orders")).checkpoint()
+    days = by_day.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id", "left_semi").checkpoint()
     days = days.crossJoin(F.broadcast(days.agg(F.min("day").alias("first_day"))))
     quarters = []
     for back in range(1, QUARTERS_LEARNED + 1):
@@ -64,7 +66,7 @@ def order_propensity(sales: DataFrame, customers: DataFrame, cutoff: date = CUTO
         # A handful of numbers, so the scores are plain column arithmetic.
         logit = sum((float(weight) * F.col(name) for weight, name in zip(model.coefficients, MEASURES, strict=True)), F.lit(float(model.intercept)))
         scored = scored.withColumn("propensity", 1 / (1 + F.exp(-logit)))
-    past = known.groupBy("customer_id").agg(F.count_distinct("sls_ord_num").alias("past_orders"), F.max("day").alias("last_order_date"))
+    past = lines.groupBy("customer_id").agg(F.count_distinct("sls_ord_num").alias("past_orders"), F.max("day").alias("last_order_date"))
     return past.join(scored.select("customer_id", "propensity"), "customer_id")
 
 
