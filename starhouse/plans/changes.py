@@ -65,13 +65,11 @@ def load_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Sales lines of which two loads hold different numbers of copies.
 
     ``change`` is 'added' or 'removed' if only one load has a line with the same order and product
-    number, else 'changed'. Lines are shuffled once, by these two numbers.
+    number, else 'changed'. Lines are shuffled once, by order, with nothing but their columns and the load they are from.
     """
-    sides = [load.select(*SALES_COLUMNS, F.lit(a).alias("_old"), F.lit(b).alias("_new")) for load, a, b in ((old, 1, 0), (new, 0, 1))]
-    key = ["_order", "_product"]
-    lines = sides[0].unionByName(sides[1]).withColumns({"_order": F.col("sls_ord_num"), "_product": norm("sls_prd_key")}).repartition(*key)
-    counted = lines.groupBy(*key, *SALES_COLUMNS).agg(F.sum("_old").alias("old_copies"), F.sum("_new").alias("new_copies"))
-    same_key = Window.partitionBy(*key)
+    lines = old.select(*SALES_COLUMNS, F.lit(False).alias("_new")).unionByName(new.select(*SALES_COLUMNS, F.lit(True).alias("_new"))).repartition("sls_ord_num")
+    counted = lines.groupBy(*SALES_COLUMNS).agg(F.count_if(~F.col("_new")).alias("old_copies"), F.count_if("_new").alias("new_copies"))
+    same_key = Window.partitionBy("sls_ord_num", norm("sls_prd_key"))
     change = F.when(F.max("old_copies").over(same_key) == 0, "added").when(F.max("new_copies").over(same_key) == 0, "removed").otherwise("changed")
     return counted.withColumn("change", change).where("old_copies <> new_copies").select(*SALES_COLUMNS, "old_copies", "new_copies", "change")
 
