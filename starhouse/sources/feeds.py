@@ -66,9 +66,10 @@ def check_lengths(name: str, metrics: dict) -> int:
 
 
 def write_feed(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as a feed folder in the same format :func:`read_feed` reads."""
+    """Write a DataFrame as a feed folder in the same format :func:`read_feed` reads, as gzip files."""
     (
         df.write.mode("overwrite")
+        .option("compression", "gzip")
         .option("header", True)
         .option("sep", ",")
         .option("quote", "")
