@@ -4,10 +4,9 @@ A merge-type model joins the neighbouring symbols whose union has the best score
 equals, until nothing can be joined. The result is the only way to cut a text into pieces such
 that any two neighbours, joined and merged anew, come apart into the same two pieces. So instead
 of merging, the encoder looks for that cut: it takes the longest piece that starts at a place,
-found by an Aho-Corasick automaton, and falls back to shorter ones while the piece doesn't go
-with the one before it. Places from which no piece leads on are marked in a bitfield and never
-tried again, so the time grows with the length of a text and not with the number of ways to cut
-it.
+found in a trie, and falls back to shorter ones while the piece doesn't go with the one before it.
+Places from which no piece leads on are marked and never tried again, so the time grows with the
+length of a text and not with the number of ways to cut it.
 
 No piece goes on after a word's end, so words are encoded one by one and remembered for a while.
 Characters that are no pieces are written as their bytes.
@@ -18,9 +17,10 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby, pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -108,16 +108,16 @@ class PieceCodec(RememberedWords):
     def __init__(self, model: PieceModel):
         super().__init__()
         self.id = {piece: i for piece, i, _ in model.pieces}
-        self.score = {piece: score for piece, _, score in model.pieces}
+        self.rank = {piece: -score for piece, _, score in model.pieces}
         self.unknown, self.byte_ids = model.unknown, model.byte_ids
         self.tokens = pa.array(model.decoded, pa.binary())
         self.piece = [""] * len(model.decoded)
-        self.automaton = ahocorasick.Automaton()
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, i, _ in model.pieces:
             self.piece[i] = piece
-            # Read backwards, the first match that ends at a place is the longest piece that starts there.
-            self.automaton.add_word(piece[::-1], i)
-        self.automaton.make_automaton()
+            self.trie.add_word(piece, i)
+        self.widest = max(map(len, self.id), default=0)
+        self.single = frozenset(piece for piece in self.id if len(piece) == 1)
         self.shorter = [self.id.get(next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in self.id), ""), -1) for p in self.piece]
         self.shorter.append(-1)
         self.size = [*map(len, self.piece)]
@@ -126,10 +126,6 @@ class PieceCodec(RememberedWords):
         split = not any(map(mixed.search, self.id))
         self.words = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{SPACE}{LETTERS}]+|{SPACE}+" if split else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-    def clear(self) -> None:
-        super().clear()
-        self.goes_with.clear()
-
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
@@ -139,38 +135,35 @@ class PieceCodec(RememberedWords):
         whole = self.id.get(word)
         if whole is not None and self.goes_with[len(self.size) * len(self.size) + whole]:
             return [whole]
-        longest = array("i", [-1]) * len(word)
-        last = len(word) - 1
-        for end, piece in self.automaton.iter(word[::-1]):
-            if longest[last - end] < 0:
-                longest[last - end] = piece
-        found, start = [], 0
-        while start < len(word):
-            end = start
-            while end < len(word) and longest[end] >= 0:
-                end += 1
-            found += self.cut(longest, start, end)
-            if end < len(word):
-                found += [self.byte_ids[b] for b in word[end].encode()]
-            start = end + 1
+        if self.single.issuperset(word):
+            return self.cut(word)
+        found = []
+        for known, run in groupby(word, self.single.__contains__):
+            run = "".join(run)
+            found += self.cut(run) if known else [self.byte_ids[b] for b in run.encode()]
         return found
 
-    def cut(self, longest: array, start: int, end: int) -> list[int]:
-        """The pieces of the word from ``start`` to ``end``, all of whose characters are pieces."""
+    def piece_at(self, word: str, at: int) -> int:
+        """The longest piece that starts at a place, whose character is a piece."""
+        ahead = word[at : at + self.widest]
+        ahead = ahead[: self.trie.longest_prefix(ahead)]
+        while ahead not in self.id:
+            ahead = ahead[:-1]
+        return self.id[ahead]
+
+    def cut(self, word: str) -> list[int]:
+        """The pieces of a word, all of whose characters are pieces."""
         size, shorter, goes_with, pieces = self.size, self.shorter, self.goes_with, len(self.size)
-        failed = bytearray((end - start >> 3) + 1)
-        found, before, at = [], pieces, start
-        while at < end:
-            piece = longest[at]
+        failed = bytearray(len(word) + 1)
+        found, before, at = [], pieces, 0
+        while at < len(word):
+            piece = self.piece_at(word, at)
             while True:
-                while piece >= 0:
-                    place = at + size[piece] - start
-                    if not failed[place >> 3] >> (place & 7) & 1 and goes_with[before * pieces + piece]:
-                        break
+                while piece >= 0 and (failed[at + size[piece]] or not goes_with[before * pieces + piece]):
                     piece = shorter[piece]
                 if piece >= 0:
                     break
-                failed[at - start >> 3] |= 1 << (at - start & 7)
+                failed[at] = 1
                 piece = found.pop()
                 at -= size[piece]
                 before, piece = found[-1] if found else pieces, shorter[piece]
@@ -180,13 +173,17 @@ class PieceCodec(RememberedWords):
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by the definition: join the best neighbours, leftmost first."""
-        symbols = list(text)
-        while True:
-            unions = [(-self.score[union], i) for i in range(len(symbols) - 1) if (union := symbols[i] + symbols[i + 1]) in self.score]
-            if not unions:
-                return symbols
-            at = min(unions)[1]
+        symbols, rank = list(text), self.rank
+        unions = [rank.get(a + b, inf) for a, b in pairwise(symbols)]
+        while unions and (best := min(unions)) < inf:
+            at = unions.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            del unions[at]
+            if at:
+                unions[at - 1] = rank.get(symbols[at - 1] + symbols[at], inf)
+            if at < len(unions):
+                unions[at] = rank.get(symbols[at] + symbols[at + 1], inf)
+        return symbols
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         joined = joined_tokens(self.tokens, ids, b"")
@@ -195,8 +192,10 @@ class PieceCodec(RememberedWords):
         except pa.ArrowInvalid:  # bytes that are no whole character
             texts = pa.array([None if row is None else row.decode("utf-8", "each_byte") for row in joined.to_pylist()], pa.string())
         # Encoding put a space before the text, and only the text for an unknown piece has its own.
-        first = np.append(ids.values.to_numpy(), -1)[ids.offsets.to_numpy()[:-1]]
-        unknown = first == self.unknown
+        starts, values = ids.offsets.to_numpy()[:-1], ids.values.to_numpy()
+        unknown = np.zeros(len(starts), dtype=bool)
+        inside = starts < len(values)
+        unknown[inside] = values[starts[inside]] == self.unknown
         return pc.if_else(pc.and_(pc.starts_with(texts, " "), pa.array(~unknown)), pc.utf8_slice_codeunits(texts, 1), texts)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from struct import pack
 from typing import Protocol
 
 import numpy as np
@@ -40,7 +41,8 @@ class RememberedWords(dict):
     longest = 64
 
     def __missing__(self, word: str) -> bytes:
-        found = np.array(self.encode_word(word), dtype="<i4").tobytes()
+        ids = self.encode_word(word)
+        found = pack(f"<{len(ids)}i", *ids)
         if len(word) <= self.longest:
             if len(self) >= self.most:
                 self.clear()
@@ -55,7 +57,7 @@ def add_tokens(documents: DataFrame, definition: object, codec_of: Callable[[obj
     """Add the ids of each text and, if ``decoded`` names a column, the text read back from them.
 
     Null texts count as empty. Columns of these names are replaced; rows are otherwise kept as
-    they are. What a codec remembers is freed at the end of each task.
+    they are. The words that a codec remembers are freed at the end of each task.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     added = [ids, decoded] if decoded else [ids]
@@ -103,5 +105,10 @@ def joined_tokens(tokens: pa.Array, ids: pa.ListArray, between: str | bytes) ->
     """The tokens of each list, joined; ``tokens`` has a token's string or bytes at its id."""
     first = ids.offsets[0].as_py()
     strings = tokens.take(ids.values.slice(first, ids.offsets[-1].as_py() - first))
-    joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), strings), pa.scalar(between, strings.type))
+    if between or not len(strings):
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), strings), pa.scalar(between, strings.type))
+    else:  # the tokens already stand side by side
+        _, ends, content = strings.buffers()
+        ends = np.frombuffer(ends, dtype=np.int32)[ids.offsets.to_numpy() - first]
+        joined = pa.Array.from_buffers(strings.type, len(ids), [None, pa.py_buffer(ends), content])
     return pc.if_else(ids.is_valid(), joined, None)

@@ -84,3 +84,15 @@ def test_digests_of_the_documents_table(spark, sf001, library):
         ids = library.encode(row["text"] or "")
         expected.add((row["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))))
     assert {tuple(r) for r in pieces.piece_digests(spark, sf001).collect()} == expected
+
+
+def test_pairs_are_merged_once_though_words_are_forgotten(monkeypatch):
+    codec = PieceCodec(PieceModel.read(PATH))
+    # Made-up words, more of them than are remembered at once.
+    words = ["".join(random.Random(i).choices("aeinrst", k=12)) for i in range(300)]
+    expected = [codec.encode(word) for word in words]
+    monkeypatch.setattr(codec, "merge", lambda text: pytest.fail(f"{text} was merged again"))
+    dict.clear(codec)
+    assert [codec.encode(word) for word in words] == expected
+    codec.clear()
+    assert [codec.encode(word) for word in words] == expected
