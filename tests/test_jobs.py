@@ -167,3 +167,16 @@ def test_sales_are_looked_up_once_for_all_stored_tables(spark, odd, tmp_path, mo
     flat = stored.read("sales_flat")
     assert Counter(map(tuple, stored.read("fact_sales").collect())) == Counter(map(tuple, flat.select(*G.FACT_COLUMNS).collect()))
     assert Counter(map(tuple, stored.read("sales_summary").collect())) == Counter(map(tuple, G.summarize_sales(flat).collect()))
+
+
+def test_few_products_are_joined_after_the_sales_were_shuffled(spark, odd, tmp_path, monkeypatch):
+    looked_up, lookup = [], G.lookup_key
+    monkeypatch.setattr(G, "lookup_key", lambda *args, **options: looked_up.append(args[2]) or lookup(*args, **options))
+    found = []
+    for most in (jobs.MANY_PRODUCTS, 0):
+        monkeypatch.setattr(jobs, "MANY_PRODUCTS", most)
+        jobs.build_gold(spark, G.silver_frames(spark, odd), f"{tmp_path}/{most}")
+        flat = jobs.gold_set(spark, f"{tmp_path}/{most}").read("sales_flat").drop("customer_key", "product_key")
+        found.append(Counter(map(tuple, flat.collect())))
+    assert looked_up == ["sls_cust_id", "sls_prd_key", "sls_prd_key", "sls_cust_id"]
+    assert found[0] == found[1]
