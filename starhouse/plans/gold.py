sales_flat: look customers up without sorting the wide sales

Symptom: sales_flat spills when tasks have little memory, since the join with customers sorts sales that already carry all product attributes.
Evidence: over 6.0 million sales that sort held up to 202 MB in a task; in a session with 1500 MB of heap for 6 tasks the query spilled 165 MB, 149 of them there, and 207 MB where products were broadcast.
Fix: customers are joined by hash, so a task holds its share of the customers instead of its share of the sales; products are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 1181 s, shuffle 5.64 -> 5.64 GB, spill 0.11 -> 0.11 GB, read 0.73 -> 0.73 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5439 -> 4612 s, shuffle 34.18 -> 34.18 GB, spill 0.42 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 80 -> 61 s, peak JVM execution memory of a task 944 -> 571 MB; with hot keys, at 1 GB of input CPU 1241 -> 737 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -255,7 +255,12 @@ class Star:
     fact_sales: DataFrame
 
     def flat(self) -> DataFrame:
-        return build_sales_flat(self.sales, self.dim_customers, self.dim_products)
+        """The flat table, with customers looked up by hash.
+
+        A sort-merge join would sort the sales once more, now with all their product attributes, and
+        spill them. This way a task holds only its share of the customers, however many sales they have.
+        """
+        return build_sales_flat(self.sales, self.dim_customers.hint("shuffle_hash"), self.dim_products)
 
 
 def build_star_from_silver(silver: dict[str, DataFrame]) -> Star:

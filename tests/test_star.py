@@ -211,3 +211,13 @@ def test_flat_sales_meet_their_products_before_their_customers(spark):
     moved = plan.split("Join LeftOuter")[1].splitlines()[1]
     assert "_p_product_name" in moved
     assert "_c_country" not in moved
+
+
+def test_flat_sales_are_not_sorted_with_their_product_attributes(spark, folder):
+    """Of the sales, only narrow rows are held in memory. Unknown, missing and repeated customers stay as they are."""
+    star = G.build_star(spark, folder)
+    plan = star.flat()._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "shuffle_hash" in last_join and "_lk_left" in last_join
+    assert "ShuffledHashJoin" in star.flat()._jdf.queryExecution().executedPlan().toString()
+    same(star.flat(), [tuple(row) for row in G.build_sales_flat(star.sales, star.dim_customers, star.dim_products).collect()])
