@@ -44,11 +44,12 @@ def publish_layers(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
 
 def published_objects(session: SparkSession) -> list[tuple[str, str, int, str]]:
     """Schema, name, row count and columns of each published object, as a session finds them by name."""
-    counts = [session.table(name).agg(F.lit(name).alias("name"), F.count("*").alias("n")) for name in OBJECTS]
+    found = {name: session.table(name) for name in OBJECTS}
+    counts = [df.agg(F.lit(name).alias("name"), F.count("*").alias("n")) for name, df in found.items()]
     both = counts[0]
     for own in counts[1:]:
         both = both.unionByName(own)
-    return [(*row["name"].split("."), row["n"], ",".join(session.table(row["name"]).columns)) for row in both.collect()]
+    return [(*row["name"].split("."), row["n"], ",".join(found[row["name"]].columns)) for row in both.collect()]
 
 
 def publish_warehouse(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -138,7 +138,8 @@ class TableSet:
 
         A table may be named with its schema. All views look their version up in one more view,
         named after the set's folder, and only that one changes from load to load. Replacing it is
-        one step, and Spark resolves it once in a query. So no query joins tables of two loads.
+        one step, and Spark resolves it once in a query. So no query joins tables of two loads. The
+        version is a constant by the time a query runs, so its rows are read without a join.
         """
         versions = self.versions()
         release = f"{self.root.rsplit('/', 1)[-1]}_release"
@@ -149,7 +150,7 @@ class TableSet:
         for name, version in versions.items():
             own = ", ".join(f"t.`{c}`" for c in self.spark.read.parquet(self.tables[name].version_path(version)).columns)
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {name} AS SELECT {own} FROM default.{release} r JOIN parquet.`{self.tables[name].path}/data` t ON t.version = r.`{name}`"
+                f"CREATE OR REPLACE VIEW {name} AS SELECT {own} FROM parquet.`{self.tables[name].path}/data` t WHERE t.version = (SELECT `{name}` FROM default.{release})"
             )
 
 

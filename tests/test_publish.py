@@ -67,3 +67,18 @@ def test_names_change_together_or_not_at_all(spark, odd, monkeypatch):
             tables.publish_views()
         monkeypatch.undo()
         assert {name: spark.table(name).count() for name in new} == (old if most == 3 else new)
+
+
+def test_names_are_read_without_a_join(spark):
+    """The version behind a name is a constant in the plan, so only its folder is read. Names used together show one load."""
+    root = f"{tempfile.mkdtemp(prefix='published-')}/published"
+    tables = sinks.TableSet(spark, root, ["default.numbers", "default.squares"])
+    for most in (3, 5):
+        numbers = spark.range(most)
+        tables.commit({"default.numbers": tables.tables["default.numbers"].stage(numbers), "default.squares": tables.tables["default.squares"].stage(numbers.selectExpr("id * id AS square"))})
+        tables.publish_views()
+    plan = spark.table("default.numbers")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "OneRowRelation" not in plan
+    assert tables.versions()["default.numbers"] in plan
+    both = spark.sql("SELECT n.id, s.square FROM default.numbers n JOIN default.squares s ON s.square = n.id * n.id ORDER BY n.id")
+    assert [tuple(row) for row in both.collect()] == [(i, i * i) for i in range(5)]
